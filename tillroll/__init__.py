@@ -8,3 +8,14 @@ so the same code runs on a laptop and on a large cluster.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Ship this package's code with every UDF (pickle by value), so executors
+    # run the per-series solvers without the package being installed on them.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
