@@ -106,3 +106,21 @@ def mart_detailed_sales(resolved: DataFrame) -> DataFrame:
         F.col("total").alias("total_amount"),
         "gross_income", "rating",
     )
+
+
+def mart_from_nds(fact_invoice: DataFrame, branch: DataFrame, payment: DataFrame, product: DataFrame,
+                  customer_type: DataFrame, gender: DataFrame) -> DataFrame:
+    """The detail mart built from stored normalised tables: five inner joins on the ids.
+
+    Names come back from the dimensions; every id of a fully described
+    invoice exists there, so the rows equal ``mart_detailed_sales``.  Pass the
+    dimensions wrapped by ``sized_broadcast``.
+    """
+    joined = (
+        fact_invoice.join(branch.select("branch_id", "city"), "branch_id")
+        .join(product.select("product_line_id", "product_line_name"), "product_line_id")
+        .join(customer_type.select("customer_type_id", F.col("type_name").alias("customer_type")), "customer_type_id")
+        .join(gender.select("gender_id", F.col("gender_name").alias("gender")), "gender_id")
+        .join(payment.select("payment_id", "payment_method"), "payment_id")
+    )
+    return joined.select(*MART_COLUMNS)
