@@ -119,8 +119,9 @@ def product_line_mix_by_city(mart: DataFrame) -> DataFrame:
     on the city; no window has to hold a whole city in one task.
     """
     lines = mart.groupBy("city", "product_line_name").agg(money_sum_zero("total_amount").alias("revenue"))
-    cities = lines.groupBy("city").agg(F.sum("revenue").alias("_city_revenue"))
-    return lines.join(cities, "city").select(
+    cities = lines.groupBy(F.col("city").alias("_city")).agg(F.sum("revenue").alias("_city_revenue"))
+    # A branch whose first line had no city gives a NULL city: join null-safely.
+    return lines.join(cities, lines["city"].eqNullSafe(cities["_city"])).select(
         "city",
         "product_line_name",
         "revenue",

@@ -1,26 +1,29 @@
 """Keep the first row per key in an explicit order.
 
 ``dropDuplicates`` keeps an arbitrary row, so it cannot express "the first
-line in source order wins".  ``min_by`` over a struct of the remaining columns
-does, and it aggregates partially on the map side: a key repeated many times
-(even one holding a large share of all rows) is collapsed before the shuffle.
+line in source order wins".  A ``row_number() = 1`` filter over the key does,
+and Spark plans it with a partial ``WindowGroupLimit`` before the shuffle:
+each map task already keeps only its first row per key, so a key repeated many
+times (even one holding a large share of all rows) sends one row per task
+through the shuffle, the same map-side reduction a partial aggregate gives.
+The sort-based limit is whole-stage code generated, unlike an aggregate over
+a struct of all columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
-def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per ``key``: the row that is first by ``order`` (ascending).
 
     Rows that tie on ``order`` must be identical copies; which copy is kept
-    is then irrelevant.  Column order is preserved.
+    is then irrelevant.  Columns and their order are preserved.
     """
-    key = list(key)
-    rest = [c for c in df.columns if c not in key]
-    first = df.groupBy(*key).agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("_first"))
-    return first.select(*key, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("_first_rank", F.row_number().over(w)).where(F.col("_first_rank") == 1).drop("_first_rank")

@@ -2,9 +2,10 @@
 
 All five dimensions come from one scan and one shuffle: every valid line is
 expanded into its five members (branch, payment, product line, customer type,
-gender) and a single aggregation keeps, per member, the attributes of its
-first line in source order.  Partial aggregation collapses the members on the
-map side, so the shuffle carries only distinct members per task.  Members are
+gender) and one first-row-per-key step keeps, per member, the attributes of
+its first line in source order.  The partial group limit before the shuffle
+collapses the members on the map side, so the shuffle carries only distinct
+members per task.  Members are
 compared exactly: case and blank variants are separate members.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import date_key
 from tillroll.functions.labels import payment_type, price_category, segment_label
+from tillroll.operators.dedupe import first_per_key
 from tillroll.operators.keys import assign_surrogate_keys
 
 # Dimensions built from the feed: name, member column, and whether the first
@@ -44,16 +46,10 @@ def dimension_members(valid: DataFrame) -> DataFrame:
         ]
     )
     exploded = valid.select(F.inline(entries), "source_file", "line_no").where(F.col("member").isNotNull())
-    first = exploded.groupBy("dimension", "member").agg(
-        F.min_by(F.struct("city", "unit_price", "source_file", "line_no"), F.struct("source_file", "line_no")).alias("f")
-    )
+    first = first_per_key(exploded, ["dimension", "member"], ["source_file", "line_no"])
     return first.select(
-        "dimension",
-        "member",
-        "f.city",
-        "f.unit_price",
-        F.col("f.source_file").alias("first_file"),
-        F.col("f.line_no").alias("first_line"),
+        "dimension", "member", "city", "unit_price",
+        F.col("source_file").alias("first_file"), F.col("line_no").alias("first_line"),
     )
 
 

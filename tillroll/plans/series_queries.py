@@ -15,14 +15,20 @@ from tillroll.operators import models as M
 from tillroll.operators import series as S
 from tillroll.plans.sql_fragments import SERIES_CTES, with_ctes
 from tillroll.plans.warehouse import Warehouse
+from tillroll.sources.storage import cut_lineage
 
 BY = ("branch_code",)
 
 
 def branch_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each branch's daily revenue series from the star schema."""
+    """Each branch's daily revenue series from the star schema.
+
+    The series (one row per branch and day) is small next to the feed and
+    feeds several windows, fits and joins, so it is materialised once to the
+    reliable checkpoint directory and every model reads that copy.
+    """
     w = Warehouse.from_tables(spark, tables_dir)
-    return S.revenue_series(agg.daily_branch_revenue(w.fact_sales, w.dim_branch, w.dim_date), BY)
+    return cut_lineage(S.revenue_series(agg.daily_branch_revenue(w.fact_sales, w.dim_branch, w.dim_date), BY))
 
 
 def series_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

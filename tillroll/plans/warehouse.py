@@ -20,7 +20,6 @@ from tillroll.operators import dimensions as dims
 from tillroll.operators import facts
 from tillroll.operators.lookup import MAX_BROADCAST_ROWS, sized_broadcast
 from tillroll.sources.feed import conform_feed, read_feed, valid_lines
-from tillroll.sources.storage import cut_lineage
 from tillroll.sources.tables import TableStore
 
 FEED_TABLE = "invoice_feed"
@@ -55,7 +54,15 @@ class Warehouse:
 
     @cached_property
     def members(self) -> DataFrame:
-        return cut_lineage(dims.keyed_members(dims.dimension_members(self.valid)))
+        """Keyed dimension members, kept in memory: one row per distinct member.
+
+        The first-seen aggregate is cached before numbering, so the range
+        sampling and the counts of the numbering read it instead of the feed.
+        A lost cached block is recomputed to the same keys, because the keys
+        are ranks in a unique order.
+        """
+        first_seen = dims.dimension_members(self.valid).cache()
+        return dims.keyed_members(first_seen).cache()
 
     @cached_property
     def member_counts(self) -> dict[str, int]:
@@ -99,7 +106,7 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return cut_lineage(dims.dds_dim_customer(self.nds_dim_customer_type, self.nds_dim_gender))
+        return dims.dds_dim_customer(self.nds_dim_customer_type, self.nds_dim_gender).cache()
 
     @cached_property
     def dim_date(self) -> DataFrame:

@@ -53,7 +53,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     A reliable checkpoint survives the loss of executors, unlike a local one.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first: writing the checkpoint otherwise recomputes the plan.
+    cached = df.cache()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
