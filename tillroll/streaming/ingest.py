@@ -29,12 +29,16 @@ INVOICE_COLUMNS = (
     "tax_5pct", "total", "invoice_date", "invoice_time", "payment", "cogs", "gross_income", "rating", "source_file",
     "received_at",
 )
-FEED_SCHEMA = _parse_datatype_string(", ".join(f"{c} {t}" for c, t in FEED_COLUMNS))
+
+
+def feed_schema():
+    """The feed's struct type (parsed by the JVM, so only once a session exists)."""
+    return _parse_datatype_string(", ".join(f"{c} {t}" for c, t in FEED_COLUMNS))
 
 
 def read_drop_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The drop folder as a stream, oldest files first."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(feed_schema())
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return conform_feed(reader.parquet(source_dir))
