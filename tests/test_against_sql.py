@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement equals it, on the small and the odd tables."""
+"""Each query with a checking SQL statement equals it, on the small and the odd tables."""
 
 import importlib
 

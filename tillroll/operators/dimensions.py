@@ -123,7 +123,7 @@ def dds_dim_payment(nds_payment: DataFrame) -> DataFrame:
 def dds_dim_customer(types: DataFrame, genders: DataFrame) -> DataFrame:
     """Every customer type with every gender, sold together or not.
 
-    The contract of this dimension is the full product of the two (small)
+    This dimension is by definition the full product of the two (small)
     member lists, so it is built as their Cartesian product; its size is the
     product of the two dimension sizes, never of the fact.
     """

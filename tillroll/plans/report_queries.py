@@ -1,7 +1,7 @@
 """Queries of the reporting layer: daily revenue, dashboard rollups, extracts.
 
 Each query takes a Spark session and the folder of the input tables and
-returns a DataFrame; its reference SQL is the constant ``<NAME>_SQL``.
+returns a DataFrame; its checking SQL is the constant ``<NAME>_SQL``.
 """
 
 from __future__ import annotations

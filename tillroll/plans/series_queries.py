@@ -1,7 +1,7 @@
 """Queries of the per-branch revenue series, models and forecasts.
 
 Every query starts from the star schema's daily revenue per branch; the
-series key is ``branch_code``.  Reference SQL, where the result can be stated
+series key is ``branch_code``.  Checking SQL, where the result can be stated
 in SQL, is the constant ``<NAME>_SQL`` beside the query.
 """
 

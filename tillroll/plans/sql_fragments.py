@@ -3,7 +3,7 @@
 These common table expressions restate, in plain SQL over the input tables
 ``invoice_feed``, ``invoice_store`` and ``forecast_log``, what the Spark plans
 compute: valid lines, loaded invoices, dimensions with keys in first-seen
-order, the facts and the mart.  The reference SQL of each query is built from
+order, the facts and the mart.  The checking SQL of each query is built from
 them and used by the tests to check the Spark results.
 """
 

@@ -1,7 +1,7 @@
 """Queries of the load: feed validation, dimensions, facts, mart and their checks.
 
 Each query takes a Spark session and the folder of the input tables and
-returns a DataFrame.  Its reference SQL (DuckDB, over the same tables) is the
+returns a DataFrame.  Its checking SQL (DuckDB, over the same tables) is the
 constant ``<NAME>_SQL`` beside it.
 """
 
