@@ -30,7 +30,7 @@ from tillroll.plans.series_queries import BY, ridge_forecast
 from tillroll.plans.warehouse import StoredWarehouse, Warehouse
 from tillroll.sources.csv_export import export_csv, export_csv_bom
 from tillroll.sources.feed import FEED_COLUMNS, SOURCE_ORDER, conform_feed, read_feed, valid_lines
-from tillroll.sources.storage import path_exists
+from tillroll.sources.storage import cut_lineage, path_exists
 from tillroll.sources.tables import TableStore, WarehouseVersions
 
 # ---------------------------------------------------------------------------
@@ -135,8 +135,13 @@ def export_extracts(spark: SparkSession, wh: StoredWarehouse, out_dir: str, fore
 
 
 def export_reports(spark: SparkSession, mart: DataFrame, out_dir: str) -> DataFrame:
-    """Analyst reports from the mart, the chain as one series, as CSVs with a byte-order mark."""
-    chain = MQ.chain_series(mart)
+    """Analyst reports from the mart, the chain as one series, as CSVs with a byte-order mark.
+
+    Seven reports read the mart and the chain's daily series, so both are
+    materialised once (reliable checkpoint) instead of being recomputed per report.
+    """
+    mart = cut_lineage(mart)
+    chain = cut_lineage(MQ.chain_series(mart))
     lagged = S.lag_features(chain, MQ.CHAIN)
     chrono = S.chronological_split(lagged, MQ.CHAIN).select(*MQ.CHAIN, "date", "split").join(lagged, [*MQ.CHAIN, "date"])
     reports = {
@@ -146,7 +151,7 @@ def export_reports(spark: SparkSession, mart: DataFrame, out_dir: str) -> DataFr
         .drop(*MQ.CHAIN),
         "segments": agg.customer_segments(mart),
         "churn": agg.churn_risk(mart),
-        "kpi": MQ.kpi_frame(mart),
+        "kpi": MQ.kpi_frame(mart, chain),
         "comparison": MQ.model_comparison(chain, MQ.CHAIN).drop(*MQ.CHAIN),
     }
     counts = [(name, export_csv_bom(df, f"{out_dir}/{name}")) for name, df in reports.items()]

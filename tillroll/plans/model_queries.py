@@ -109,9 +109,9 @@ KPI_STYLES = (
 )
 
 
-def kpi_frame(mart: DataFrame) -> DataFrame:
+def kpi_frame(mart: DataFrame, chain: DataFrame | None = None) -> DataFrame:
     """Five headline figures of the chain with display strings."""
-    lagged = S.lag_features(chain_series(mart), CHAIN)
+    lagged = S.lag_features(chain if chain is not None else chain_series(mart), CHAIN)
     totals = mart.agg(
         F.sum("total_amount").cast("double").alias("Total Revenue"),
         F.count("*").cast("double").alias("Total Transactions"),
