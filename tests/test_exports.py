@@ -61,3 +61,21 @@ def test_incremental_load_adds_nothing_twice(spark, tmp_path, small_tables):
     after = spark.read.parquet(store)
     assert added > 0 and again == 0
     assert after.count() == before + added == after.select("invoice_id").distinct().count()
+
+
+def test_sales_csv_binds_columns_by_header_name(spark, tmp_path):
+    from tillroll.sources.feed import read_sales_csv
+
+    # Made-up sales lines for the test, with the columns in an unusual order.
+    header = ("Rating,Invoice ID,Branch,City,Customer type,Gender,Product line,Unit price,Quantity,Tax 5%,Total,"
+              "Date,Time,Payment,cogs,gross income,Extra")
+    lines = [header,
+             "7.5,INV-1,A,Yangon,Member,Female,Health and beauty,74.69,7,26.14,548.97,1/5/2019,13:08,Ewallet,522.83,26.14,x",
+             "9.6,INV-2,C,Naypyitaw,Normal,Female,Electronic accessories,15.28,5,3.82,80.22,3/8/2019,10:29,Cash,76.40,3.82,y"]
+    path = tmp_path / "sales.csv"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    df = read_sales_csv(spark, str(path))
+    rows = {r.invoice_id: r for r in df.collect()}
+    assert rows["INV-1"].city == "Yangon" and float(rows["INV-1"].rating) == 7.5 and rows["INV-2"].quantity == 5
+    assert sorted(r.line_no for r in rows.values()) == [1, 2]
+    assert "Extra" not in df.columns

@@ -32,22 +32,31 @@ def mean_double(column: str) -> F.Column:
     return F.avg(F.col(column).cast("double"))
 
 
-def daily_revenue(fact_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+def with_calendar_date(per_key: DataFrame, dim_date: DataFrame | None) -> DataFrame:
+    """Turn ``date_key`` into ``full_date``: by the calendar, or from the key itself.
+
+    The calendar spans every day from the first to the last sale, so joining
+    it only maps keys to dates.  Without a stored calendar the date is read
+    from the ``yyyymmdd`` key, which spares a second pass over the invoices.
+    """
+    if dim_date is not None:
+        return per_key.join(dim_date, "date_key")
+    return per_key.withColumn("full_date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+
+
+def daily_revenue(fact_sales: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
     """``full_date, revenue`` for every day with at least one star fact row."""
     per_key = fact_sales.groupBy("date_key").agg(money_sum("total_amount").alias("revenue"))
-    return per_key.join(dim_date, "date_key").select("full_date", "revenue")
+    return with_calendar_date(per_key, dim_date).select("full_date", "revenue")
 
 
-def daily_branch_revenue(fact_sales: DataFrame, dim_branch: DataFrame, dim_date: DataFrame) -> DataFrame:
+def daily_branch_revenue(fact_sales: DataFrame, dim_branch: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
     """``branch_code, full_date, revenue, invoices`` per branch and day with sales."""
     per_key = fact_sales.groupBy("branch_key", "date_key").agg(
         money_sum("total_amount").alias("revenue"), F.count("*").alias("invoices")
     )
-    return (
-        per_key.join(dim_branch.select("branch_key", "branch_code"), "branch_key")
-        .join(dim_date, "date_key")
-        .select("branch_code", "full_date", "revenue", "invoices")
-    )
+    named = per_key.join(dim_branch.select("branch_key", "branch_code"), "branch_key")
+    return with_calendar_date(named, dim_date).select("branch_code", "full_date", "revenue", "invoices")
 
 
 def daily_revenue_from_mart(mart: DataFrame) -> DataFrame:

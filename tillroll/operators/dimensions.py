@@ -53,9 +53,10 @@ def dimension_members(valid: DataFrame) -> DataFrame:
     )
 
 
-def keyed_members(members: DataFrame) -> DataFrame:
+def keyed_members(members: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Members numbered 1, 2, ... per dimension in first-seen order (``member_key``)."""
-    return assign_surrogate_keys(members, "member_key", ["first_file", "first_line"], group=["dimension"])
+    return assign_surrogate_keys(members, "member_key", ["first_file", "first_line"], group=["dimension"],
+                                 num_partitions=num_partitions)
 
 
 def _members_of(keyed: DataFrame, dimension: str) -> DataFrame:

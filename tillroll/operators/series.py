@@ -41,6 +41,11 @@ def revenue_series(daily: DataFrame, by: Sequence[str] = ("branch_code",), date:
     )
 
 
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Rows with no missing value (after a lag or a smoothing window)."""
+    return df.dropna()
+
+
 def with_position(series: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``i`` (0-based row in date order) and ``n`` (rows of the series)."""
     return series.withColumns({

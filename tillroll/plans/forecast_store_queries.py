@@ -65,7 +65,7 @@ def accuracy(latest: DataFrame, daily_branch: DataFrame) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse.from_tables(spark, tables_dir)
-    daily = agg.daily_branch_revenue(w.fact_sales, w.dim_branch, w.dim_date)
+    daily = agg.daily_branch_revenue(w.fact_sales, w.dim_branch)
     return accuracy(latest_forecasts(read_forecast_log(spark, tables_dir)), daily)
 
 

@@ -20,7 +20,7 @@ def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = _wh(spark, tables_dir)
-    return agg.daily_revenue(w.fact_sales, w.dim_date)
+    return agg.daily_revenue(w.fact_sales)
 
 
 DAILY_REVENUE_SQL = with_ctes(WAREHOUSE_CTES, """
@@ -30,7 +30,7 @@ FROM sales s JOIN d_date d ON s.date_key = d.date_key GROUP BY d.full_date""")
 
 def daily_branch_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = _wh(spark, tables_dir)
-    return agg.daily_branch_revenue(w.fact_sales, w.dim_branch, w.dim_date)
+    return agg.daily_branch_revenue(w.fact_sales, w.dim_branch)
 
 
 DAILY_BRANCH_REVENUE_SQL = with_ctes(SERIES_CTES, "SELECT branch_code, full_date, revenue, invoices FROM daily_branch")

@@ -28,7 +28,7 @@ def branch_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     reliable checkpoint directory and every model reads that copy.
     """
     w = Warehouse.from_tables(spark, tables_dir)
-    return cut_lineage(S.revenue_series(agg.daily_branch_revenue(w.fact_sales, w.dim_branch, w.dim_date), BY))
+    return cut_lineage(S.revenue_series(agg.daily_branch_revenue(w.fact_sales, w.dim_branch), BY))
 
 
 def series_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from tillroll.sources.tables import TableStore
 FEED_TABLE = "invoice_feed"
 STORE_TABLE = "invoice_store"
 FORECAST_TABLE = "forecast_log"
+MEMBERS_PER_TASK = 500_000
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -62,7 +63,10 @@ class Warehouse:
         are ranks in a unique order.
         """
         first_seen = dims.dimension_members(self.valid).cache()
-        return dims.keyed_members(first_seen).cache()
+        # About half a million members per numbering task, never more tasks than shuffle partitions.
+        n = first_seen.count()
+        parts = max(1, min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-n // MEMBERS_PER_TASK)))
+        return dims.keyed_members(first_seen, parts).cache()
 
     @cached_property
     def member_counts(self) -> dict[str, int]:
