@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.dedupe import first_per_key
+
 CHECKED_TABLE = "nds.fact_invoice"
 # Check name and the severity it reports when it fails.
 CHECKS = (
@@ -97,11 +99,10 @@ def dq_by_source_file(lines: DataFrame, parsed_reason: str = "reason") -> DataFr
         F.count_if(F.col("quantity") <= 0).alias("bad_quantity"),
         F.count_if(F.col("invoice_id").isNotNull()).alias("_with_id"),
     )
+    positions = lines.where(F.col("invoice_id").isNotNull()).select("invoice_id", "source_file", "line_no")
     firsts = (
-        lines.where(F.col("invoice_id").isNotNull())
-        .groupBy("invoice_id")
-        .agg(F.min(F.struct("source_file", "line_no")).alias("first"))
-        .groupBy(F.col("first.source_file").alias("source_file"))
+        first_per_key(positions, ["invoice_id"], ["source_file", "line_no"])
+        .groupBy("source_file")
         .agg(F.count("*").alias("_first_ids"))
     )
     return per_file.join(firsts, "source_file", "left").select(

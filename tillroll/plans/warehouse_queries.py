@@ -231,3 +231,41 @@ FROM (SELECT *, CASE WHEN invoice_id IS NOT NULL
 GROUP BY source_file""")
 
 FEED_COLUMN_NAMES = tuple(c for c, _ in FEED_COLUMNS)
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines per branch and arrival delay in days, with the share of the branch's lines."""
+    from tillroll.operators.arrivals import late_arrival_profile as profile
+
+    return profile(Warehouse.from_tables(spark, tables_dir).valid)
+
+
+LATE_ARRIVAL_PROFILE_SQL = with_ctes(FEED_CTES, """
+SELECT branch_code, delay_days, lines, lines / sum(lines) OVER (PARTITION BY branch_code) AS share
+FROM (SELECT branch_code, CAST(datediff('day', invoice_date, CAST(received_at AS DATE)) AS INTEGER) AS delay_days,
+             count(*) AS lines
+      FROM valid GROUP BY 1, 2)""")
+
+
+def store_feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored invoices that the feed's first valid line for the same id contradicts."""
+    from tillroll.operators.arrivals import store_feed_conflicts as conflicts
+    from tillroll.plans.warehouse import STORE_TABLE
+
+    store = spark.read.parquet(table_path(tables_dir, STORE_TABLE))
+    return conflicts(store, Warehouse.from_tables(spark, tables_dir).valid)
+
+
+def _differs(c: str) -> str:
+    return f"CASE WHEN s.{c} IS NOT DISTINCT FROM f.{c} THEN NULL ELSE '{c}' END"
+
+
+_COMPARED = ("branch_code", "customer_type", "gender", "product_line", "payment", "unit_price", "quantity",
+             "total", "rating", "invoice_date", "invoice_time")
+STORE_FEED_CONFLICTS_SQL = with_ctes(FEED_CTES, f"""
+SELECT invoice_id, branch_code, array_to_string(d, ',') AS differing_columns, CAST(len(d) AS INTEGER) AS differences,
+       stored_total, feed_total
+FROM (SELECT s.invoice_id, s.branch_code, list_filter([{', '.join(_differs(c) for c in _COMPARED)}], lambda x: x IS NOT NULL) AS d,
+             s.total AS stored_total, f.total AS feed_total
+      FROM invoice_store s JOIN loaded f ON s.invoice_id = f.invoice_id)
+WHERE len(d) > 0""")
