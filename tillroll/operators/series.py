@@ -209,3 +209,17 @@ def future_dates(series: DataFrame, by: Sequence[str], horizon: int = 7, start:
 def ceil_fraction(n: int, fraction: float) -> int:
     num, den = _fraction(fraction)
     return math.ceil(n * num / den)
+
+
+def closures(series: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Runs of calendar days without sales inside each series: first and last closed day, length.
+
+    Each row compares its date with the previous row of the same series; a
+    gap of more than one day is a closure.  The window holds one series.
+    """
+    prev = F.lag("date").over(_w(by))
+    gaps = series.select(*by, "date", prev.alias("_prev")).where(F.datediff("date", "_prev") > 1)
+    return gaps.select(
+        *by, F.date_add("_prev", 1).alias("first_closed"), F.date_sub("date", 1).alias("last_closed"),
+        (F.datediff("date", "_prev") - 1).cast("int").alias("days"),
+    )

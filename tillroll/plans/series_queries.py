@@ -255,3 +255,15 @@ def forecast_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ridge = M.adaptive_ridge_report(table, BY)
     cv = M.cv_stability(M.walk_forward_cv(feats, BY), BY)
     return M.forecast_summary(ridge, cv, forecast, BY)
+
+
+def branch_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch, every run of calendar days without sales between its first and last sale day."""
+    return S.closures(branch_series(spark, tables_dir), BY)
+
+
+BRANCH_CLOSURES_SQL = with_ctes(SERIES_CTES, """
+SELECT branch_code, CAST(prev + INTERVAL 1 DAY AS DATE) AS first_closed, CAST(date - INTERVAL 1 DAY AS DATE) AS last_closed,
+       CAST(date - prev - 1 AS INTEGER) AS days
+FROM (SELECT branch_code, date, lag(date) OVER (PARTITION BY branch_code ORDER BY date) AS prev FROM series)
+WHERE date - prev > 1""")
