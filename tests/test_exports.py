@@ -79,3 +79,25 @@ def test_sales_csv_binds_columns_by_header_name(spark, tmp_path):
     assert rows["INV-1"].city == "Yangon" and float(rows["INV-1"].rating) == 7.5 and rows["INV-2"].quantity == 5
     assert sorted(r.line_no for r in rows.values()) == [1, 2]
     assert "Extra" not in df.columns
+
+
+def test_sales_csv_line_numbers_across_file_splits(spark, tmp_path):
+    from tillroll.sources.feed import read_sales_csv
+
+    header = ("Invoice ID,Branch,City,Customer type,Gender,Product line,Unit price,Quantity,Tax 5%,Total,"
+              "Date,Time,Payment,cogs,gross income,Rating")
+    # Made-up sales lines for the test; the invoice id carries the line number.
+    body = [f"INV-{i},A,Yangon,Member,Female,Food,10.00,1,0.50,10.50,1/5/2019,13:08,Cash,10.00,0.50,7.0"
+            for i in range(1, 801)]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join([header, *body]) + "\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = read_sales_csv(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 2
+        rows = df.select("invoice_id", "source_file", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 1600
+    assert all(int(r.invoice_id.split("-")[1]) == r.line_no for r in rows)

@@ -174,12 +174,6 @@ def adaptive_ridge(features: DataFrame, by: Sequence[str], alpha: float = RIDGE_
     return table, scored
 
 
-ADAPTIVE_RIDGE_COLUMNS = (
-    "window_rows", "intercept", *[f"coef_{f}" for f in RIDGE_FEATURES], "train_rows", "test_rows", "train_r2",
-    "train_mae", "test_r2", "test_mae", "test_rmse", "test_mape",
-)
-
-
 def adaptive_ridge_report(table: DataFrame, by: Sequence[str]) -> DataFrame:
     return table.select(*by, F.col("window_rows").cast("int"), *_coef_columns(RIDGE_FEATURES), "train_rows",
                         "test_rows", "train_r2", "train_mae", "test_r2", "test_mae", "test_rmse", "test_mape")

@@ -9,7 +9,6 @@ small group (at most one row per calendar day of the span); with an empty
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -206,11 +205,6 @@ def future_dates(series: DataFrame, by: Sequence[str], horizon: int = 7, start:
     return steps.select(*by, F.col("horizon").cast("int"), day.alias("date"), weekday_name(day).alias("weekday"))
 
 
-def ceil_fraction(n: int, fraction: float) -> int:
-    num, den = _fraction(fraction)
-    return math.ceil(n * num / den)
-
-
 def closures(series: DataFrame, by: Sequence[str]) -> DataFrame:
     """Runs of calendar days without sales inside each series: first and last closed day, length.
 

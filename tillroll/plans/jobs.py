@@ -29,7 +29,7 @@ from tillroll.plans.quality_queries import write_quality_log
 from tillroll.plans.series_queries import BY, ridge_forecast
 from tillroll.plans.warehouse import StoredWarehouse, Warehouse
 from tillroll.sources.csv_export import export_csv, export_csv_bom
-from tillroll.sources.feed import FEED_COLUMNS, SOURCE_ORDER, conform_feed, read_feed, valid_lines
+from tillroll.sources.feed import SOURCE_ORDER, conform_feed, read_feed, valid_lines
 from tillroll.sources.storage import cut_lineage, path_exists
 from tillroll.sources.tables import TableStore, WarehouseVersions
 
@@ -233,5 +233,3 @@ def nightly_refresh(spark: SparkSession, feed_path: str, forecast_log_path: str
     run("export_extracts", lambda: export_extracts(spark, wh, f"{root}/exports/extracts", forecast_log_path))
     return spark.createDataFrame(results, "step string, status string, attempts int, seconds double, rows bigint")
 
-
-FEED_COLUMN_NAMES = tuple(c for c, _ in FEED_COLUMNS)

@@ -17,7 +17,7 @@ from tillroll.operators import quality
 from tillroll.operators.facts import NDS_FACT_COLUMNS
 from tillroll.plans.sql_fragments import FEED_CTES, WAREHOUSE_CTES, with_ctes
 from tillroll.plans.warehouse import FEED_TABLE, Warehouse, table_path
-from tillroll.sources.feed import FEED_COLUMNS, VALID_COLUMNS, read_feed, split_feed, with_parsed
+from tillroll.sources.feed import VALID_COLUMNS, read_feed, split_feed, with_parsed
 from tillroll.sources.storage import new_run_dir
 
 
@@ -230,7 +230,6 @@ FROM (SELECT *, CASE WHEN invoice_id IS NOT NULL
       FROM lines)
 GROUP BY source_file""")
 
-FEED_COLUMN_NAMES = tuple(c for c, _ in FEED_COLUMNS)
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

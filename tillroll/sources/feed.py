@@ -87,30 +87,41 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sales_csv(spark: SparkSession, path: str, source_file: str | None = None) -> DataFrame:
-    """Read a header CSV of sales lines, binding columns by their header names.
+    """Read header CSVs of sales lines, binding columns by their header names.
 
     Every value is read as text and cast afterwards, so an explicit schema can
-    never bind by position.  The file path and the line's position in the
-    file become ``source_file`` and ``line_no``; the file's modification time
-    is ``received_at``.
+    never bind by position.  ``source_file`` is the file path (or the given
+    name), ``received_at`` the file's modification time, and ``line_no`` the
+    line's position among the file's data lines, from 1.
+
+    Line numbers come from the file splits rather than a window over the
+    file: each split counts its rows, the counts of earlier splits of the
+    same file give its offset, and rows add their position in the split.  A
+    single very large file is therefore numbered by many tasks.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     missing = [h for h, _ in CSV_HEADER_NAMES if h not in raw.columns]
     if missing:
         raise FeedSchemaError(f"CSV is missing columns: {', '.join(missing)}")
+    pid = F.spark_partition_id()
     meta = raw.select(
         *[F.col(f"`{h}`").alias(c) for h, c in CSV_HEADER_NAMES],
-        (F.lit(source_file) if source_file else F.col("_metadata.file_path")).alias("source_file"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
+        pid.alias("_pid"),
+        # monotonically_increasing_id is (partition << 33) + position within the partition.
+        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_pos"),
     )
-    # Lines of one file keep their order: by block, then by position in the split.
-    numbered = meta.withColumn(
-        "line_no",
-        F.row_number().over(
-            Window.partitionBy("source_file").orderBy("_block", "_pos")
-        ).cast("bigint"),
+    splits = meta.groupBy("_path", "_block", "_pid").agg(F.count("*").alias("_n"), F.min("_pos").alias("_start"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file split: small by construction, so it is broadcast.
+    offsets = splits.select("_path", "_block", "_pid", "_start",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = meta.join(F.broadcast(offsets), ["_path", "_block", "_pid"]).select(
+        "*",
+        (F.lit(source_file) if source_file else F.col("_path")).alias("source_file"),
+        (F.col("_offset") + F.col("_pos") - F.col("_start") + 1).cast("bigint").alias("line_no"),
     )
     return conform_feed(numbered)
 
