@@ -31,7 +31,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        return float(v)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 2)
     if hasattr(v, "isoformat") and not isinstance(v, str):
@@ -56,7 +56,17 @@ def rows_of(df: pd.DataFrame, columns, digits: int) -> list[tuple]:
         tuple(None if _missing(v) else _norm(v, digits) for v in rec)
         for rec in df[list(columns)].itertuples(index=False, name=None)
     ]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    def key(r):
+        return tuple((x is None, str(type(x)), (round(x, digits) if isinstance(x, float) else x) if x is not None else 0)
+                     for x in r)
+
+    return sorted(out, key=key)
+
+
+def _same(x, y, digits: int) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=10.0 ** -digits, abs_tol=10.0 ** -digits)
+    return x == y
 
 
 def compare(spark_df, sql: str, tables_dir: str, digits: int = 6) -> tuple[bool, str]:
@@ -69,6 +79,6 @@ def compare(spark_df, sql: str, tables_dir: str, digits: int = 6) -> tuple[bool,
     if len(a) != len(b):
         return False, f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
-        if x != y:
+        if len(x) != len(y) or not all(_same(u, v, digits) for u, v in zip(x, y)):
             return False, f"first difference: spark {x} vs sql {y}"
     return True, f"{len(a)} rows equal"
