@@ -134,3 +134,16 @@ def test_forest_predictions_stay_within_train_range():
     pred = predict_forest(trees, x)
     assert y.min() <= pred.min() and pred.max() <= y.max()
     assert imp.sum() == pytest.approx(1.0) and imp.argmax() == 0
+
+
+def test_ridge_per_branch_equals_single_runs(spark):
+    rng = np.random.default_rng(11)
+    a = series_df(spark, rng.normal(2000, 600, 90), "a")
+    b = series_df(spark, rng.normal(800, 50, 90), "b")
+
+    def fit(df):
+        feats = S.ridge_features(S.adaptive_smooth(df, BY), BY)
+        return {r.key: r.coef for r in M.adaptive_ridge(feats, BY)[0].collect()}
+
+    joint = fit(a.unionByName(b))
+    assert np.allclose(joint["a"], fit(a)["a"]) and np.allclose(joint["b"], fit(b)["b"])

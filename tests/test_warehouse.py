@@ -104,3 +104,16 @@ def test_insert_if_absent_keeps_stored_rows(spark):
     batch = spark.createDataFrame([(1, "new", 1), (2, "first", 1), (2, "second", 2)], "k int, v string, o int")
     added = insert_if_absent(target, batch, ["k"], ["o"]).collect()
     assert [(r.k, r.v) for r in added] == [(2, "first")]
+
+
+def test_repartitioning_the_feed_changes_nothing(spark, small_tables):
+    import os
+
+    from tillroll.sources.feed import read_feed
+
+    feed = read_feed(spark, os.path.join(small_tables, "invoice_feed.parquet"))
+    a = Warehouse(feed)
+    b = Warehouse(feed.repartition(7, "branch_code"))
+    cols = ["invoice_id", "invoice_date", "branch_id", "payment_id", "product_line_id", "total_amount"]
+    assert sorted(a.fact_invoice.select(*cols).collect()) == sorted(b.fact_invoice.select(*cols).collect())
+    assert sorted(a.dim_product.collect()) == sorted(b.dim_product.collect())
