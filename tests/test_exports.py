@@ -101,3 +101,16 @@ def test_sales_csv_line_numbers_across_file_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(rows) == 1600
     assert all(int(r.invoice_id.split("-")[1]) == r.line_no for r in rows)
+
+
+def test_stored_layers_equal_their_sql(spark, tmp_path, small_tables):
+    from tests.oracle import compare
+    from tillroll.plans import warehouse_queries as WQ
+
+    feed = read_feed(spark, os.path.join(small_tables, "invoice_feed.parquet"))
+    jobs.build_warehouse(spark, feed, str(tmp_path / "wh"))
+    wh = jobs.current_warehouse(spark, str(tmp_path / "wh"))
+    for df, sql in ((wh.fact_invoice, WQ.FACT_INVOICE_SQL), (wh.fact_sales, WQ.FACT_SALES_SQL),
+                    (wh.mart, WQ.MART_DETAILED_SALES_SQL), (wh.dim_date, WQ.DIM_DATE_SQL)):
+        ok, msg = compare(df, sql, small_tables)
+        assert ok, msg

@@ -59,7 +59,7 @@ def build_warehouse(spark: SparkSession, feed: DataFrame, root: str,
 
     for name in ("nds.dim_branch", "nds.dim_payment", "nds.dim_product_line", "nds.dim_customer_type", "nds.dim_gender"):
         counts[name] = store.overwrite(w.tables()[name], name)
-    counts["nds.fact_invoice"] = store.overwrite(w.fact_invoice, "nds.fact_invoice")
+    counts["nds.fact_invoice"] = store.overwrite(w.fact_invoice, "nds.fact_invoice", ["invoice_date"])
 
     nds = StoredWarehouse(store)
     counts["dds.dim_branch"] = store.overwrite(dims.dds_dim_branch(nds.nds_dim_branch), "dds.dim_branch")
@@ -73,7 +73,8 @@ def build_warehouse(spark: SparkSession, feed: DataFrame, root: str,
         return sized_broadcast(df, max_broadcast_rows, rows=counts[name])
 
     counts["dds.fact_sales"] = store.overwrite(
-        facts.dds_fact_sales(nds.fact_invoice, lookup(nds.dim_customer, "dds.dim_customer")), "dds.fact_sales")
+        facts.dds_fact_sales(nds.fact_invoice, lookup(nds.dim_customer, "dds.dim_customer")), "dds.fact_sales",
+        ["date_key"])
     counts["mart.detailed_sales"] = store.overwrite(
         facts.mart_from_nds(
             nds.fact_invoice, lookup(nds.nds_dim_branch, "nds.dim_branch"),
@@ -81,6 +82,7 @@ def build_warehouse(spark: SparkSession, feed: DataFrame, root: str,
             lookup(nds.nds_dim_customer_type, "nds.dim_customer_type"), lookup(nds.nds_dim_gender, "nds.dim_gender"),
         ),
         "mart.detailed_sales",
+        ["invoice_date"],
     )
     versions.publish(version)
     rows = [("source", feed.count())] + list(counts.items())

@@ -23,6 +23,12 @@ from tillroll.sources.feed import conform_feed, read_feed, valid_lines
 from tillroll.sources.tables import TableStore
 
 FEED_TABLE = "invoice_feed"
+# Column order of the stored fact tables, which are written partitioned by day.
+FACT_LAYOUTS = {
+    "nds.fact_invoice": facts.NDS_FACT_COLUMNS,
+    "dds.fact_sales": facts.DDS_FACT_COLUMNS,
+    "mart.detailed_sales": facts.MART_COLUMNS,
+}
 STORE_TABLE = "invoice_store"
 FORECAST_TABLE = "forecast_log"
 MEMBERS_PER_TASK = 500_000
@@ -186,7 +192,10 @@ class StoredWarehouse:
         }
         if name not in mapping:
             raise AttributeError(name)
-        return self.store.read(mapping[name])
+        df = self.store.read(mapping[name])
+        # Partitioned tables come back with the partition column last; restore the layout.
+        layout = FACT_LAYOUTS.get(mapping[name])
+        return df.select(*layout) if layout else df
 
 
 def revenue_total(df: DataFrame, column: str = "total_amount") -> F.Column:

@@ -39,7 +39,15 @@ class TableStore:
         return df.select(*columns) if columns else df
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
-        """Full refresh: replace the table's rows; returns the rows written."""
+        """Full refresh: replace the table's rows; returns the rows written.
+
+        With ``partition_by`` the table is laid out in one folder per value, so
+        filters on that column prune whole folders.  The rows are rebalanced
+        on the partition columns first: few files per folder, and adaptive
+        execution splits a value holding an outsized share of the rows.
+        """
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
