@@ -3,8 +3,9 @@
 The source is a folder that receives drop files (Parquet files of feed
 lines).  Every micro-batch keeps, per invoice id, its first valid line in
 stream order (``received_at``, ``source_file``, ``line_no``) and appends it
-only if the id is not in the invoice table yet.  Progress lives in the
-checkpoint folder; because a replayed batch is again checked against the
+only if the id is not in the invoice table yet; the table's id column is
+probed with the batch's ids, so it is read but not shuffled.  Progress lives
+in the checkpoint folder; because a replayed batch is again checked against the
 table, a stop and restart neither loses nor repeats an invoice.
 
 A second stream keeps daily revenue per branch current from the invoice
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import _parse_datatype_string
 
 from tillroll.operators.dedupe import first_per_key
+from tillroll.operators.lookup import sized_broadcast
 from tillroll.sources.feed import FEED_COLUMNS, conform_feed, valid_lines
 from tillroll.sources.storage import path_exists
 
@@ -57,9 +59,20 @@ def append_batch(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = first_lines(batch)
-        if path_exists(spark, table_path):
-            new = new.join(spark.read.parquet(table_path).select("invoice_id"), "invoice_id", "left_anti")
-        new.write.mode("append").parquet(table_path)
+        if not path_exists(spark, table_path):
+            new.write.mode("append").parquet(table_path)
+            return
+        # A batch is bounded by its trigger, the table is not.  Probe the
+        # table's id column with the batch's ids (broadcast when under the
+        # size limit) so the table is scanned but never shuffled, then drop
+        # the few ids found from the batch.
+        new = new.persist()
+        try:
+            ids = sized_broadcast(new.select("invoice_id"))
+            stored = spark.read.parquet(table_path).select("invoice_id").join(ids, "invoice_id", "left_semi")
+            new.join(stored, "invoice_id", "left_anti").write.mode("append").parquet(table_path)
+        finally:
+            new.unpersist()
 
     return write
 
