@@ -35,11 +35,24 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, SPACE + "+", -1), lambda w: w != "")
 
 
-def times(values: Column, one: str | int) -> Column:
+def times(values: Column, one: int) -> Column:
     """How often ``one`` is among ``values``."""
     return F.size(F.filter(values, lambda v: v == one))
 
 
+def common_counts(words: Column) -> Column:
+    """How often each common word occurs, and how many other words there are.
+
+    Each common word becomes one letter of a short string, in which counting is cheap.
+    """
+    letters = [chr(ord("0") + i) for i in range(1, len(COMMON_WORDS) + 1)]
+    known = F.array(*map(F.lit, COMMON_WORDS))
+    small = F.filter(F.transform(words, F.lower), lambda w: w.isin(COMMON_WORDS))
+    spelled = F.array_join(F.transform(small, lambda w: F.char(F.array_position(known, w) + ord("0"))), "")
+    return let(spelled, lambda s: F.array(*(F.length(s) - F.length(F.replace(s, F.lit(c), F.lit(""))) for c in letters),
+                                          F.size(words) - F.length(s)))
+
+
 def repeated_words(words: Column) -> Column:
     """Words in three-word windows that occur more than once in the text."""
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
@@ -66,10 +79,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(value, "\n", -1), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
 
     def describe(words: Column) -> Column:
-        small = F.filter(F.transform(words, F.lower), lambda w: w.isin(COMMON_WORDS))
         return F.struct(
             F.size(words).cast("long").alias("n_words"), repeated_words(words).cast("long").alias("n_repeat_words"),
-            let(small, lambda s: F.array(*(times(s, c) for c in COMMON_WORDS), F.size(words) - F.size(s))).alias("common"))
+            common_counts(words).alias("common"))
 
     classes = F.array(*(size(c) for c in CLASSES.values()))
     return (docs.withColumn("_words", let(words_of(value), describe))
@@ -89,20 +101,17 @@ def references(measured: DataFrame, lang: str = "lang") -> list[dict[str, list[f
     return [r for r in found if sum(r["characters"]) > 0]
 
 
-def distance(histogram: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance, from 0 to 1, of counts from given shares."""
-    part = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
-
-    def spread(total: Column) -> Column:
-        terms = F.zip_with(histogram, F.array(*map(F.lit, reference)),
-                           lambda n, q: let(n / total, lambda p: part(p, (p + q) / 2) + part(q, (p + q) / 2)))
-        return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
-
-    return let(F.greatest(F.aggregate(histogram, F.lit(0), lambda a, b: a + b), F.lit(1)), spread)
+def distance(histogram: str, reference: list[float]) -> Column:
+    """Jensen-Shannon distance, from 0 to 1, of the shares in column ``histogram`` from those given."""
+    terms = []
+    for i, q in enumerate(reference):
+        p, q = f"{histogram}[{i}]", f"{q!r}D"
+        terms.append(f"if({p} > 0, {p} * log2(2 * {p} / ({p} + {q})), 0D) + if({q} > 0, {q} * log2(2 * {q} / ({p} + {q})), 0D)")
+    return F.expr(f"sqrt(greatest(({' + '.join(terms)}) / 2, 0D))")
 
 
-def judge(docs: DataFrame, most_characters: float = 0.25, most_common: float = 0.45, least_characters: int = 200,
-          least_words: int = 50, text: str = "text", lang: str = "lang") -> DataFrame:
+def judge(docs: DataFrame, most_characters: float = 0.25, most_common: float = 0.31, least_characters: int = 200,
+          least_words: int = 100, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` (without the text) with the counts, both distances, ``base_failed`` and ``kept``.
 
     A text fails the base with under 50 words, or over half of them in repeated
@@ -113,13 +122,16 @@ def judge(docs: DataFrame, most_characters: float = 0.25, most_common: float = 0
     """
     measured = stored(measure(docs, text).drop(text), "text-measures")
     known = references(measured, lang)
+    total = lambda c: F.aggregate(c, F.lit(0), lambda a, b: a + b)
+    share = lambda c: let(F.greatest(total(c), F.lit(1)), lambda n: F.transform(c, lambda x: x / n))
 
     def nearest(column: str) -> Column:
-        each = [distance(F.col(column), r[column]) for r in known]
+        each = [distance(column, r[column]) for r in known]
         return F.least(*each) if len(each) > 1 else each[0] if each else F.lit(None).cast("double")
 
-    far = (((F.aggregate("characters", F.lit(0), lambda a, b: a + b) >= least_characters) & (F.col("character_distance") > most_characters))
+    far = (((F.col("_size") >= least_characters) & (F.col("character_distance") > most_characters))
            | ((F.col("n_words") >= least_words) & (F.col("word_distance") > most_common)))
-    return (measured.withColumn("character_distance", nearest("characters")).withColumn("word_distance", nearest("common"))
+    return (measured.withColumns({"_size": total(F.col("characters")), "characters": share(F.col("characters")), "common": share(F.col("common"))})
+            .withColumns({"character_distance": nearest("characters"), "word_distance": nearest("common")})
             .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).drop("characters", "common"))
+            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).drop("characters", "common", "_size"))
