@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.sources.storage import cut_lineage
+
 
 def assign_surrogate_keys(df: DataFrame, key: str, order: Sequence[str], group: Sequence[str] = (),
                           num_partitions: int | None = None) -> DataFrame:
@@ -35,6 +37,10 @@ def assign_surrogate_keys(df: DataFrame, key: str, order: Sequence[str], group:
             (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_pos"),
         )
     )
+    if n > 1:
+        # The range borders are sampled anew whenever the plan runs, so the
+        # positions and their counts must come from one stored run of it.
+        local = cut_lineage(local)
     spans = local.groupBy("_pid", *group).agg(F.count("*").alias("_n"), F.min("_pos").alias("_start"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select("_pid", *group, "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Eigenvalues below this fraction of the largest count as zero in the
-# minimum-norm solve; far above rounding noise, far below real variation.
+# Variances and scaled eigenvalues below this fraction of the largest possible
+# count as zero; far above rounding noise, far below real variation.
 RANK_TOLERANCE = 1e-12
 
 
@@ -56,6 +56,28 @@ def running_moments(rows: DataFrame, by: Sequence[str], order: str, features: Se
     return rows.withColumns({"n": F.count("*").over(w), "moments": F.array(*sums)})
 
 
+def _minimum_norm(cxx: np.ndarray, cxy: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """The shortest solution of ``cxx @ beta = cxy``.
+
+    Features may differ by many orders of magnitude, so rank is judged on
+    features scaled to unit variance.  ``squares`` are their uncentred sums of
+    squares, against which the variance of a constant feature is rounding noise.
+    """
+    beta = np.zeros(len(cxy))
+    varies = np.diag(cxx) > RANK_TOLERANCE * squares
+    if not varies.any():
+        return beta
+    scale = 1 / np.sqrt(np.diag(cxx)[varies])
+    vals, vecs = np.linalg.eigh(cxx[np.ix_(varies, varies)] * np.outer(scale, scale))
+    keep = vals > RANK_TOLERANCE * vals.max()
+    found = scale * (vecs[:, keep] @ ((vecs[:, keep].T @ (scale * cxy[varies])) / vals[keep]))
+    if not keep.all():
+        free, _ = np.linalg.qr(scale[:, None] * vecs[:, ~keep])
+        found = found - free @ (free.T @ found)
+    beta[varies] = found
+    return beta
+
+
 def _solve_one(m: np.ndarray, k: int, alpha: float) -> np.ndarray:
     sw = m[0]
     sx = m[1:1 + k]
@@ -72,10 +94,7 @@ def _solve_one(m: np.ndarray, k: int, alpha: float) -> np.ndarray:
     if alpha > 0:
         beta = np.linalg.solve(cxx + alpha * np.eye(k), cxy)
     else:
-        vals, vecs = np.linalg.eigh(cxx)
-        keep = vals > RANK_TOLERANCE * max(vals.max(), 0.0) if vals.max() > 0 else np.zeros(k, bool)
-        inv = np.where(keep, 1.0 / np.where(keep, vals, 1.0), 0.0)
-        beta = vecs @ (inv * (vecs.T @ cxy))
+        beta = _minimum_norm(cxx, cxy, np.diag(sxx))
     return np.concatenate([[ybar - xbar @ beta], beta])
 
 

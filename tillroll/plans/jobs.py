@@ -171,9 +171,10 @@ STORE_COLUMNS = (
 
 def new_invoices(feed: DataFrame, store: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """The first valid line of every invoice id absent from ``store``, in the store's layout."""
-    fresh = valid_lines(feed).join(store.select("invoice_id"), "invoice_id", "left_anti")
-    first = first_per_key(fresh.drop("received_at"), ["invoice_id"], SOURCE_ORDER)
-    return first.select(*[F.lit(run_ts).cast("timestamp_ntz").alias(c) if c == "loaded_at" else F.col(c)
+    # Repeats go first, so a hot id is one row per task before anything is joined.
+    first = first_per_key(valid_lines(feed).drop("received_at"), ["invoice_id"], SOURCE_ORDER)
+    fresh = first.join(store.select("invoice_id"), "invoice_id", "left_anti")
+    return fresh.select(*[F.lit(run_ts).cast("timestamp_ntz").alias(c) if c == "loaded_at" else F.col(c)
                           for c in STORE_COLUMNS])
 
 

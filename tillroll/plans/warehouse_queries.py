@@ -63,7 +63,9 @@ SELECT reason, count(*) AS lines, count(DISTINCT source_file) AS files FROM (
 
 
 # Columns that make up a line's content: everything but its position and arrival.
-CONTENT_COLUMNS = tuple(c for c in VALID_COLUMNS if c not in ("source_file", "line_no", "received_at"))
+# Dates and times count as they were written, so 3/7/2019 and 2019-03-07 are two contents.
+CONTENT_COLUMNS = tuple({"invoice_date": "date_text", "invoice_time": "time_text"}.get(c, c)
+                        for c in VALID_COLUMNS if c not in ("source_file", "line_no", "received_at"))
 
 
 def conflicting_invoice_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def conflicting_invoice_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     line count and first and last position, a map-side combinable aggregate;
     a second aggregate over these few rows per id counts the versions.
     """
-    valid = Warehouse.from_tables(spark, tables_dir).valid
+    valid = with_parsed(_feed(spark, tables_dir)).where(F.col("reason").isNull())
     versions = valid.groupBy(*CONTENT_COLUMNS).agg(
         F.count("*").alias("_lines"),
         F.min(F.struct("source_file", "line_no")).alias("_first"),

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 BOM = "\ufeff"
+# Text keeps its outer blanks, and quotes inside it are doubled, as spreadsheet tools expect.
+FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, single_file: bool = False) -> int:
@@ -25,8 +28,9 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None,
     out = df.orderBy(*order_by) if order_by else df
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
-    return df.sparkSession.read.option("header", True).csv(path).count()
+    written = Observation()
+    out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**FORMAT).csv(path)
+    return written.get["rows"]
 
 
 def export_csv_bom(df: DataFrame, path: str, order_by: Sequence[str] | None = None, single_file: bool = False) -> int:
@@ -39,13 +43,11 @@ def export_csv_bom(df: DataFrame, path: str, order_by: Sequence[str] | None = No
 
 def read_csv_extract(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read an extract back; a leading byte-order mark is removed from the first name."""
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
-    df = reader.csv(path)
+    df = spark.read.options(**FORMAT, multiLine=True).csv(path)
     first = df.columns[0]
     if first.startswith(BOM):
         df = df.withColumnRenamed(first, first[len(BOM):])
     if schema:
-        from pyspark.sql import functions as F
         from pyspark.sql.types import _parse_datatype_string
 
         st = _parse_datatype_string(schema)

@@ -62,6 +62,7 @@ def append_batch(table_path: str):
         if not path_exists(spark, table_path):
             new.write.mode("append").parquet(table_path)
             return
+        # The schema is given, because a first batch that died may have left no file.
         # A batch is bounded by its trigger, the table is not.  Probe the
         # table's id column with the batch's ids (broadcast when under the
         # size limit) so the table is scanned but never shuffled, then drop
@@ -69,7 +70,7 @@ def append_batch(table_path: str):
         new = new.persist()
         try:
             ids = sized_broadcast(new.select("invoice_id"))
-            stored = spark.read.parquet(table_path).select("invoice_id").join(ids, "invoice_id", "left_semi")
+            stored = spark.read.schema(new.schema).parquet(table_path).select("invoice_id").join(ids, "invoice_id", "left_semi")
             new.join(stored, "invoice_id", "left_anti").write.mode("append").parquet(table_path)
         finally:
             new.unpersist()
