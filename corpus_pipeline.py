@@ -8,10 +8,10 @@ the stored rows to the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, packing, repeats, simhash
+from tillroll.llm import language, packing, personal_data, repeats, simhash
 from tillroll.llm.batches import stored
 from tillroll.llm.queries import DOCUMENT_END, documents, vocabulary
 
@@ -34,14 +34,22 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     return kept.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
 
 
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with another text, and its length where they have one."""
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
+
+
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Texts without passages of 100 bytes or more that occur earlier; emptied documents go.
+    """Texts without strings of 100 bytes that occur earlier; documents of which nothing is left go."""
+    cut = repeats.remove_repeats(docs, whole_characters=True).where("length(kept) > 0")
+    return with_text(cut, F.col("kept").cast("string")).select(docs.columns)
 
-    A character cut in half at the edge of a passage is dropped.
-    """
-    cut = repeats.remove_repeats(docs)
-    text = F.when(F.size("removed") > 0, F.try_validate_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
-    return cut.withColumn("text", text).where("length(kept) > 0").select(docs.columns)
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Texts with personal data and credentials replaced by their kind, such as <email>."""
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    return with_text(found, personal_data.mask(F.col("text"), F.col("spans"))).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -53,6 +61,7 @@ STAGES = [
     ("language", known_language),
     ("near_duplicates", one_of_each_group),
     ("repeats", without_repeats),
+    ("personal_data", without_personal_data),
     ("packing", packed),
 ]
 

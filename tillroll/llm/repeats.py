@@ -227,11 +227,13 @@ def find_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", tex
     return runs[0].unionAll(runs[1]).unionAll(runs[2])
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False, doc_id: str = "doc_id",
+                   text: str = "text") -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes) and ``removed`` (spans of bytes taken out).
 
     Every byte covered by a repeat of ``length`` bytes goes, and matches never
-    cross documents.  Texts are judged as they came, not by what is left.  A
+    cross documents.  With ``whole_characters``, a character that a span would
+    cut in half is kept, so that the rest stays readable text.  Texts are judged as they came, not by what is left.  A
     null text is empty, and texts under ``length`` bytes can't change.  Rows
     without an id stay whole and are no source of repeats.  Ids are unique;
     rows that share one are all cut by what is found in any of them.
@@ -255,6 +257,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
             end = np.minimum(np.maximum.accumulate(begin + counts[own][order] + length - 1), len(data))
             fresh = np.flatnonzero(np.concatenate([[True], begin[1:] > end[:-1]]))
             begin, end = begin[fresh].tolist(), end[np.append(fresh[1:], len(end)) - 1].tolist()
+            if whole_characters:
+                begin = [next(i for i in range(a, a + 4) if i == len(data) or data[i] & 0xC0 != 0x80) for a in begin]
+                end = [next(i for i in range(b, b - 4, -1) if i == len(data) or data[i] & 0xC0 != 0x80) for b in end]
             kept.append(b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)], strict=True)))
             removed.append([{"start": a, "end": b} for a, b in zip(begin, end, strict=True) if a < b])
         return [pa.array(kept, pa.binary()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
