@@ -136,7 +136,7 @@ def link_fingerprints(prints: DataFrame, bits: int = 3, sample: int = 20_000) ->
     """
     total = prints.count()
     some = prints.orderBy(F.xxhash64("fingerprint")).limit(sample).toPandas()["fingerprint"].to_numpy(np.int64)
-    masks = [m - (1 << 64 if m >> 63 else 0) for m in search_masks(plan_search(some, total, bits))]
+    masks = [m - (1 << 64 if m >> 63 else 0) for m in search_masks(plan_search(some, max(1, total), bits))]
     keys = F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks))).alias("mask", "key")
     rows = prints.select("fingerprint", keys).repartition("mask", "key").sortWithinPartitions("mask", "key")
 
