@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("invoice_feed", "invoice_store", "forecast_log")
+TABLES = ("invoice_feed", "invoice_store", "forecast_log", "card_scans")
 
 
 def data_root() -> str:
@@ -33,7 +33,7 @@ def _norm(v, digits):
             return None
         return float(v)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 2)
+        return float(v)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         s = pd.Timestamp(v)
         return s.isoformat()

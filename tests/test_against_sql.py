@@ -6,7 +6,8 @@ import pytest
 
 from tests.oracle import compare
 
-MODULES = ("warehouse_queries", "report_queries", "quality_queries", "series_queries", "forecast_store_queries")
+MODULES = ("warehouse_queries", "report_queries", "quality_queries", "series_queries", "forecast_store_queries",
+           "customer_queries", "invoice_queries")
 
 
 def pairs():

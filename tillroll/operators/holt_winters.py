@@ -21,6 +21,7 @@ squared error on the training prefix.  The training prefix has
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 import numpy as np
@@ -30,15 +31,17 @@ from pyspark.sql import functions as F
 
 PERIOD = 7
 GRID = np.round(np.arange(0.1, 1.0, 0.1), 1)
+# Wider and finer near 0, where calm series have their best parameters.
+FORECAST_GRID = np.array([0.01, 0.05, 0.1, 0.3, 0.6, 0.9])
 RESULT_SCHEMA = (
     "train_rows int, test_rows int, alpha double, beta double, gamma double, test_mae double, test_r2 double, "
     "status string"
 )
 
 
-def _fit(y: np.ndarray, m: int) -> tuple[np.ndarray, tuple[float, float, float], np.ndarray]:
-    """Best parameters on ``y``; returns final level, trend and season state per best fit."""
-    a, b, g = (x.ravel() for x in np.meshgrid(GRID, GRID, GRID, indexing="ij"))
+def _fit(y: np.ndarray, m: int, grid: np.ndarray = GRID) -> tuple[np.ndarray, tuple[float, float, float], np.ndarray, float]:
+    """Best parameters on ``y``: final level and trend, the parameters, the season and the squared error."""
+    a, b, g = (x.ravel() for x in np.meshgrid(grid, grid, grid, indexing="ij"))
     level = np.full(a.shape, y[:m].mean())
     trend = np.full(a.shape, (y[m:2 * m].mean() - y[:m].mean()) / m)
     season = np.tile(y[:m] - y[:m].mean(), (a.size, 1))
@@ -52,7 +55,7 @@ def _fit(y: np.ndarray, m: int) -> tuple[np.ndarray, tuple[float, float, float],
         season[:, t % m] = g * (y[t] - level - trend) + (1 - g) * s_old
         level, trend = new_level, new_trend
     best = int(np.argmin(sse))
-    return np.array([level[best], trend[best]]), (float(a[best]), float(b[best]), float(g[best])), season[best]
+    return np.array([level[best], trend[best]]), (float(a[best]), float(b[best]), float(g[best])), season[best], float(sse[best])
 
 
 def _r2(y: np.ndarray, p: np.ndarray) -> float | None:
@@ -77,7 +80,7 @@ def fit_series(pdf: pd.DataFrame, by: Sequence[str], m: int = PERIOD) -> pd.Data
     if n_train < 2 * m:
         out["status"] = "too_short"
     else:
-        (level, trend), (a, b, g), season = _fit(y[:n_train], m)
+        (level, trend), (a, b, g), season, _ = _fit(y[:n_train], m)
         h = np.arange(1, n - n_train + 1)
         pos = (n_train - 1 + h) % m
         pred = level + h * trend + season[pos]
@@ -95,3 +98,29 @@ def holt_winters(series: DataFrame, by: Sequence[str], m: int = PERIOD) -> DataF
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in series.schema.fields if f.name in by)
     rows = series.select(*by, "date", "revenue")
     return rows.groupBy(*by).applyInPandas(lambda pdf: fit_series(pdf, by, m), f"{key_schema}, {RESULT_SCHEMA}")
+
+
+def forecast_series(pdf: pd.DataFrame, by: Sequence[str], horizon: int, m: int = PERIOD) -> pd.DataFrame:
+    """The days after one series' last date, from a fit on all its rows; none for under two seasons."""
+    pdf = pdf.sort_values("date")
+    y = pdf["revenue"].to_numpy(dtype=float)
+    n = len(y)
+    columns = [*by, "date", "predicted", "alpha", "beta", "gamma", "rmse"]
+    if n < 2 * m:
+        return pd.DataFrame(columns=columns)
+    (level, trend), (a, b, g), season, sse = _fit(y, m, FORECAST_GRID)
+    h = np.arange(1, horizon + 1)
+    days = [pdf["date"].iloc[-1] + dt.timedelta(days=int(k)) for k in h]
+    return pd.DataFrame({**{c: pdf[c].iloc[0] for c in by}, "date": days, "predicted": level + h * trend + season[(n - 1 + h) % m],
+                         "alpha": a, "beta": b, "gamma": g, "rmse": float(np.sqrt(sse / (n - m)))}, columns=columns)
+
+
+def holt_winters_forecast(series: DataFrame, by: Sequence[str], horizon: int = 7) -> DataFrame:
+    """Revenue of the next ``horizon`` days per series, floored at 0 and in cents, with the fitted parameters."""
+    by = list(by)
+    keys = ", ".join(f"{c} {series.schema[c].dataType.simpleString()}" for c in by)
+    found = series.select(*by, "date", "revenue").groupBy(*by).applyInPandas(
+        lambda pdf: forecast_series(pdf, by, horizon),
+        f"{keys}, date date, predicted double, alpha double, beta double, gamma double, rmse double")
+    return found.select(*by, "date", F.round(F.greatest("predicted", F.lit(0.0)), 2).alias("predicted_revenue"),
+                        "alpha", "beta", "gamma", "rmse")

@@ -179,12 +179,17 @@ def adaptive_ridge_report(table: DataFrame, by: Sequence[str]) -> DataFrame:
                         "test_rows", "train_r2", "train_mae", "test_r2", "test_mae", "test_rmse", "test_mape")
 
 
-def adaptive_forecast(table: DataFrame, by: Sequence[str], horizon: int = HORIZON) -> DataFrame:
-    """Extend each ridge model's trend ``horizon`` days past its last smoothed date."""
-    steps = table.select(*by, "coef", "last_date", "m", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"))
-    day = F.date_add("last_date", F.col("_h"))
+def adaptive_forecast(table: DataFrame, by: Sequence[str], horizon: int = HORIZON, after: str = "last_date") -> DataFrame:
+    """Extend each ridge model's trend to the ``horizon`` days that follow the date in column ``after``.
+
+    The trend counts calendar days from the last smoothed date, so a later
+    start continues the same line.
+    """
+    steps = table.select(*by, "coef", "last_date", "m", F.col(after).alias("_after"),
+                         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"))
+    day = F.date_add("_after", F.col("_h"))
     feats = calendar_features(day)
-    t = F.col("m") - 1 + F.col("_h")
+    t = F.col("m") - 1 + F.datediff(day, "last_date")
     x = steps.select(*by, "coef", day.alias("date"), t.alias("trend"), (t * t).alias("trend2"),
                      *[feats[c].alias(c) for c in ("day_of_week", "is_weekend", "month", "week_of_month")])
     p = predict("coef", RIDGE_FEATURES)

@@ -223,14 +223,11 @@ def adaptive_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ridge_forecast(series: DataFrame, by=BY) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Features, fitted ridge table and seven-day forecast of the scheduled model.
 
-    Series whose volatility is undefined get no forecast.
+    Series with fewer than two training rows get no forecast.
     """
-    windows = S.volatility_window(series, by)
-    feats = S.ridge_features(S.adaptive_smooth(series, by, windows), by)
+    feats = S.ridge_features(S.adaptive_smooth(series, by), by)
     table, _ = M.adaptive_ridge(feats, by)
-    defined = windows.where(F.col("volatility").isNotNull()).select(*by)
-    forecast = M.adaptive_forecast(table.join(defined, list(by), "left_semi"), by)
-    return feats, table, forecast
+    return feats, table, M.adaptive_forecast(table, by)
 
 
 def scheduled_forecast_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
