@@ -63,6 +63,19 @@ def test_repeats_equal_brute_force(docs, texts):
     assert got == repeated_bytes(texts, 100)
 
 
+def test_repeats_of_a_frequent_passage_over_many_buckets(spark):
+    passage = prose(98, 60)
+    texts = {i: f"{prose(2000 + i, 12)} {passage} {prose(3000 + i, 12)}" for i in range(300)}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+        got = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == repeated_bytes(texts, 100)
+
+
 def test_near_duplicates_equal_brute_force(docs, texts):
     prints = {}
     for key, text in texts.items():

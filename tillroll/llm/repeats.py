@@ -14,7 +14,8 @@ work down without losing a repeat:
 2. The suffixes left over share an anchor but not the whole stretch.  They are
    range-partitioned by anchor with their text, and each bucket sorts them by
    multikey quicksort, eight bytes at a time.  An anchor cut by a bucket's
-   boundary is compared across buckets by the hashes of its windows.
+   boundary is compared across buckets: first by what neighbouring windows
+   share, then, where that occurs again, by the hashes of single windows.
 
 Rows are split by full keys that end in document and place, so one passage
 that fills a third of the corpus spreads over many tasks.
@@ -33,6 +34,8 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from tillroll.llm.batches import add_columns, ragged, stored
 
 GRAM = 32
+#: Neighbouring windows that cross a bucket's boundary as one row.
+GROUP = 8
 #: Odd multipliers that mix hashes, and a fixed random number for each byte.
 MIX, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 BYTE_HASHES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
@@ -161,13 +164,26 @@ def later_of_equal(group: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np
     return later
 
 
+def runs_of(chosen: np.ndarray, *labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First places and lengths of the runs of chosen places whose labels stay the same."""
+    places = np.flatnonzero(chosen)
+    fresh = np.diff(places, prepend=-2) != 1
+    for label in labels:
+        fresh |= np.diff(label[places], prepend=-1) != 0
+    begins = np.flatnonzero(fresh)
+    return places[begins], np.diff(begins, append=len(places))
+
+
 def compare(spans: DataFrame, length: int) -> DataFrame:
-    """``id, start, windows, key, key_2``: repeats among open suffixes of each bucket.
+    """``id, start, windows, core, bytes``: repeats among open suffixes of each bucket.
 
-    Windows whose anchor may continue in another bucket come with a key (two
-    hashes), unless an equal one came before in this bucket.
+    Windows whose anchor may continue in another bucket are not decided here,
+    unless an equal one came before in this bucket.  They come with their bytes
+    and ``core``, in groups of up to ``GROUP`` neighbours at fixed distances
+    from the anchor: a hash of the bytes that all windows at these distances
+    share, so that equal windows have equal cores.
     """
-    schema = "id long, start long, windows long, key long, key_2 long"
+    schema = "id long, start long, windows long, core long, bytes binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
@@ -175,28 +191,60 @@ def compare(spans: DataFrame, length: int) -> DataFrame:
             return
         bucket = pa.Table.from_batches(held).combine_chunks()
         anchor, ids, starts, counts = (bucket.column(i).to_numpy() for i in range(4))
-        data = np.frombuffer(b"".join(bucket.column(4).to_pylist()), np.uint8)
+        text = b"".join(bucket.column(4).to_pylist())
+        data = np.frombuffer(text, np.uint8)
         begins = np.concatenate([[0], np.cumsum(counts + length - 1)])[:-1]
         row, at = np.repeat(np.arange(len(ids)), counts), ragged(begins, counts)
         place = ragged(starts, counts)
         later = later_of_equal(equal_suffixes(data, at, length), ids[row], place)
-        edge = ((anchor == anchor[0]) | (anchor == anchor[-1]))[row] & ~later
-        # Neighbouring repeats of one stretch leave as one row.
-        hit = np.flatnonzero(later)
-        fresh = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(row[hit], prepend=-1) != 0))
-        sizes, hit = np.diff(fresh, append=len(hit)), hit[fresh]
-        grams = gram_hashes(data)
-        whole = np.full(edge.sum(), length)
-        keys = covering_hash(grams, at[edge], whole, length), covering_hash(grams[::-1], len(grams) - 1 - at[edge] - length + GRAM, whole, length)
+        hit, hit_sizes = runs_of(later, row)
+
+        # The anchor lies in every window of its row: between the start of the last and the last gram of the first.
+        grams, cut = gram_hashes(data), np.flatnonzero((anchor == anchor[0]) | (anchor == anchor[-1]))
+        widths = length - GRAM + 2 - counts[cut]
+        inside, owner = ragged(begins[cut] + counts[cut] - 1, widths), np.repeat(cut, widths)
+        same = grams[inside].view(np.int64) == anchor[owner]
+        owner, first = np.unique(owner[same], return_index=True)
+        anchor_at = np.full(len(ids), -1)
+        anchor_at[owner] = inside[same][first]
+        group = (anchor_at[row] - at) // GROUP
+        edge, edge_sizes = runs_of((anchor_at[row] >= 0) & ~later, row, group)
+        core = covering_hash(grams, anchor_at[row[edge]] - group[edge] * GROUP, np.full(len(edge), length - GROUP + 1), length)
+        asked = [text[a:a + n + length - 1] for a, n in zip(at[edge].tolist(), edge_sizes.tolist(), strict=True)]
+        both = np.concatenate([hit, edge])
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([ids[row[hit]], ids[row[edge]]])), pa.array(np.concatenate([place[hit], place[edge]])),
-            pa.array(np.concatenate([sizes, np.ones(edge.sum(), np.int64)])),
-            *(pa.concat_arrays([pa.nulls(len(hit), pa.int64()), pa.array(k.view(np.int64))]) for k in keys)],
-            names=["id", "start", "windows", "key", "key_2"])
+            pa.array(ids[row[both]]), pa.array(place[both]), pa.array(np.concatenate([hit_sizes, edge_sizes])),
+            pa.concat_arrays([pa.nulls(len(hit), pa.int64()), pa.array(core.view(np.int64))]),
+            pa.concat_arrays([pa.nulls(len(hit), pa.binary()), pa.array(asked, pa.binary())])],
+            names=["id", "start", "windows", "core", "bytes"])
 
     return spans.mapInArrow(run, schema)
 
 
+def across_buckets(edges: DataFrame, length: int) -> DataFrame:
+    """``id, start, windows`` of the undecided windows that an equal one in another bucket precedes.
+
+    Only windows whose core occurs again are compared one by one, by two hashes.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids, starts, counts = (batch.column(i).to_numpy() for i in range(3))
+            grams = gram_hashes(np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8))
+            at = ragged(np.concatenate([[0], np.cumsum(counts + length - 1)])[:-1], counts)
+            whole = np.full(len(at), length)
+            keys = covering_hash(grams, at, whole, length), covering_hash(grams[::-1], len(grams) - 1 - at - length + GRAM, whole, length)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.repeat(ids, counts), ragged(starts, counts), *(k.view(np.int64) for k in keys))],
+                                             names=["id", "start", "key", "key_2"])
+
+    again = edges.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    windows = edges.join(again, "core", "left_semi").select("id", "start", "windows", "bytes").mapInArrow(run, "id long, start long, key long, key_2 long")
+    first = windows.groupBy("key", "key_2").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    late = windows.join(first, ["key", "key_2"]).where(F.struct("id", "start") > F.col("first"))
+    return late.select("id", "start", F.lit(1).cast("long").alias("windows"))
+
+
 def find_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, start, windows``: runs of windows of ``length`` bytes that also start earlier."""
     named = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
@@ -220,11 +268,8 @@ def find_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", tex
              .where(F.length("bytes") == F.col("windows") + length - 1))
     order = ["anchor", "id", "start"]
     compared = stored(compare(spans.repartitionByRange(parts, *order).sortWithinPartitions(*order), length), "repeat-suffixes")
-    across = compared.where("key IS NOT NULL")
-    first = across.groupBy("key", "key_2").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    late = across.join(first, ["key", "key_2"]).where(F.struct("id", "start") > F.col("first"))
-    runs = [x.select("id", "start", "windows") for x in (found.where("NOT open"), compared.where("key IS NULL"), late)]
-    return runs[0].unionAll(runs[1]).unionAll(runs[2])
+    sure = [x.select("id", "start", "windows") for x in (found.where("NOT open"), compared.where("core IS NULL"))]
+    return sure[0].unionAll(sure[1]).unionAll(across_buckets(compared.where("core IS NOT NULL"), length))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False, doc_id: str = "doc_id",
