@@ -8,6 +8,7 @@ vocabulary are spelled in byte pieces.
 
 from __future__ import annotations
 
+from functools import cache, cached_property
 from itertools import groupby
 
 import numpy as np
@@ -89,7 +90,12 @@ class PieceModel:
         self.penalty = min(self.scores[i] for i in plain) - UNKNOWN_PENALTY
         if any(regex.search(f"[^{MARK}]{MARK}", self.pieces[i]) for i in plain):
             raise ValueError(f"{path} has pieces that span words")
-        self.trie = DoubleArray({self.pieces[i].encode(): i for i in plain})
+        self.plain = plain
+
+    @cached_property
+    def trie(self) -> DoubleArray:
+        """The pieces to search for; only encoding needs it."""
+        return DoubleArray({self.pieces[i].encode(): i for i in self.plain})
 
     def segment(self, word: str) -> list[int]:
         """Ids of the most likely pieces of one word; of equal paths, the one found first."""
@@ -161,10 +167,16 @@ class PieceModel:
         return [(t or b"").decode(errors="replace").removeprefix(" ") for t in whole.to_pylist()]
 
 
+@cache
+def load_model(path: str) -> PieceModel:
+    """The model of a file, read once per Python worker and kept for its later tasks."""
+    return PieceModel(path)
+
+
 def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """``docs`` with ``piece_ids``; ``model`` is the path of a SentencePiece file on the executors."""
     def setup():
-        pieces = PieceModel(model)
+        pieces = load_model(model)
         return lambda texts: [pa.array(pieces.encode(texts), pa.list_(pa.int32()))]
 
     return add_columns(docs, [text], [StructField("piece_ids", ArrayType(IntegerType()))], setup)
@@ -173,7 +185,7 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
 def decode_pieces(rows: DataFrame, model: str, ids: str = "piece_ids") -> DataFrame:
     """``rows`` with ``decoded``, the text of their ids; null ids give an empty text."""
     def setup():
-        pieces = PieceModel(model)
+        pieces = load_model(model)
         return lambda lists: [pa.array(pieces.decode(lists), pa.string())]
 
     return add_columns(rows, [ids], [StructField("decoded", StringType())], setup)
