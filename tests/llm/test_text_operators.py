@@ -76,6 +76,15 @@ def test_repeats_of_a_frequent_passage_over_many_buckets(spark):
     assert got == repeated_bytes(texts, 100)
 
 
+def test_repeated_rows_keep_their_text(spark):
+    twice, later = prose(4001, 80), prose(4002, 80)
+    rows = [(1, twice), (1, twice), (2, later), (3, f"{later} end"), (3, f"{later} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = sorted((r.doc_id, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect())
+    left = repeated_bytes(dict(rows), 100)
+    assert left[1] == twice.encode() and got == sorted((key, left[key]) for key, _ in rows)
+
+
 def test_near_duplicates_equal_brute_force(docs, texts):
     prints = {}
     for key, text in texts.items():

@@ -106,16 +106,19 @@ def classify(rows: DataFrame) -> DataFrame:
     """``id, start, windows, open`` of the sorted anchors that repeat.
 
     Closed rows are repeats as a whole.  The first and last row of a batch are
-    left open, since what lies beyond them isn't seen here.
+    left open, since what lies beyond them isn't seen here.  A row that comes
+    twice, as from a repeated document, doesn't start before itself; its first
+    copy stands for both.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             anchor, stretch = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             if not len(anchor):
                 continue
-            near = anchor[1:] == anchor[:-1]
-            closed = np.concatenate([[False], near & (stretch[1:] == stretch[:-1])])
-            heads = np.flatnonzero(~closed)
+            ids, starts = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            heads = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (stretch[1:] != stretch[:-1])]))
+            first = np.repeat(heads, np.diff(heads, append=len(anchor)))
+            closed = (ids != ids[first]) | (starts != starts[first])
             shared = anchor[heads][1:] == anchor[heads][:-1]
             opened = np.zeros(len(anchor), bool)
             opened[heads[1:][shared]] = opened[heads[:-1][shared]] = True
