@@ -223,6 +223,33 @@ def test_language_model_scores(docs, texts):
         assert np.nansum(10**paired) + 10 ** model.left_over[first] * rest == pytest.approx(1)
 
 
+def test_every_word_pair_counts(docs, texts):
+    """Scores are those of all pairs, however few of them the trie holds."""
+    tokens = {k: [*(t or "").encode().lower().split(), None] for k, t in texts.items()}
+    training = [k for k in tokens if k % 5 != 1]
+    seen = collections.Counter(w for k in training for w in tokens[k])
+    after = collections.defaultdict(collections.Counter)
+    for k in training:
+        for first, second in zip(["start", *tokens[k]], tokens[k], strict=False):
+            after[first][second] += 1
+    whole = seen.total() + 0.5 * (len(seen) + 1)
+    lowest = math.log10(0.25 / max(seen.values()))
+    share = lambda n, total: lowest - lowest / 255 * math.floor((math.log10((n - 0.75) / total) - lowest) / (-lowest / 255))
+
+    def probability(first, second) -> float:
+        own = after[first]
+        if second in own:
+            return share(own[second], own.total())
+        left = (1 - sum(10 ** share(n, own.total()) for n in own.values())) / (1 - sum((seen[w] + 0.5) / whole for w in own))
+        return math.log10((seen[second] + 0.5) / whole * left)
+
+    expected = {k: sum(probability(a, b) for a, b in zip(["start", *own], own, strict=False)) for k, own in tokens.items()}
+    for bounds in ({}, {"common": 8}, {"common": 12, "pairs": 30}):
+        counts, model = language_model.learn(docs.where("doc_id % 5 != 1"), **bounds)
+        got = {r.doc_id: r.score for r in language_model.score(docs, counts, model, [F.col("doc_id")]).collect()}
+        assert got == pytest.approx(expected)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

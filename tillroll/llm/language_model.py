@@ -1,12 +1,12 @@
 """Word-pair language model in a compact trie, and the probability of whole texts under it.
 
-Every word of the training texts is counted.  The most frequent words and
-their most frequent pairs form the model that all tasks hold; both are bounded
-by parameters.  Its pairs lie in a two-level trie of Elias-Fano sequences with
-probabilities in one byte each.  Words outside it are looked up in the full
-table of counts by a join, so their counts are exact as well.
+Every word and every pair of words of the training texts is counted, in tables
+that grow with them.  All tasks hold the most frequent words and pairs, in a
+two-level trie of Elias-Fano sequences with probabilities in one byte each.
+What the trie can't decide is looked up in the tables by joins, at the same 256
+levels, so the trie's size changes the speed but not the scores.
 
-A pair in the model has its discounted share of the first word's count.  Any
+A pair that was seen has its discounted share of the first word's count.  Any
 other word has its add-half share of all tokens, times what the first word's
 pairs leave over, so the probabilities after any word sum to one.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import split_words, stored, sums
 
-#: Stands for the end of a text among word hashes.
-END = 0
+#: Stand for the end and the start of a text among word hashes.
+END, START = 0, 1
 DISCOUNT = 0.75
 
 
@@ -84,9 +85,33 @@ class MonotoneSequence:
         return found
 
 
+class Counts(NamedTuple):
+    """Tables of all training texts: ``word, n``, and ``first, second, n, second_n, share`` with the pair's log10 probability."""
+
+    words: DataFrame
+    pairs: DataFrame
+
+
+def lowest_level(most: int) -> float:
+    """log10 probability of a pair seen once after a word seen ``most`` times; 255 even steps lead from it to 0."""
+    return float(np.log10((1 - DISCOUNT) / max(1, most)))
+
+
+def places(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash among the sorted ``words``, or -1."""
+    if not len(words):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[at] == hashes, at, -1)
+
+
 @dataclass
 class PairModel:
-    """The trie: frequent words, pointers to each one's successors, and these relative to their context."""
+    """The trie: frequent words, pointers to each one's successors, and these relative to their context.
+
+    ``left_over`` is what the trie's own pairs leave to other words.  It holds
+    for all texts where ``complete`` says that the trie has every successor.
+    """
 
     words: np.ndarray  # sorted hashes; the last two ids are the end and the start of a text
     counts: np.ndarray
@@ -98,6 +123,7 @@ class PairModel:
     levels: np.ndarray
     codes: np.ndarray
     left_over: np.ndarray
+    complete: np.ndarray
 
     @classmethod
     def build(cls, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int, texts: int,
@@ -111,21 +137,19 @@ class PairModel:
         offsets = np.concatenate([[0], np.cumsum(last)])[:-1]
         totals = np.concatenate([counts, [texts, texts]])
         logs = np.log10(np.maximum(pair_counts - DISCOUNT, 1e-9) / np.maximum(totals[first], 1))
-        levels = np.linspace(logs.min(), logs.max(), 256) if len(logs) else np.zeros(1)
-        codes = np.maximum(np.searchsorted(levels, logs, side="right") - 1, 0).astype(np.uint8)
+        lowest = lowest_level(totals.max())
+        levels = lowest + -lowest / 255 * np.arange(256)
+        codes = np.clip(np.floor((logs - lowest) / (-lowest / 255)), 0, 255).astype(np.uint8)
         single = (np.concatenate([counts, [texts, 0]]) + 0.5) / (tokens + 0.5 * (distinct + 1))
         seen = np.bincount(first, 10 ** levels[codes], size) if len(first) else np.zeros(size)
         lower = np.bincount(first, single[second], size) if len(first) else np.zeros(size)
         left = np.log10(np.maximum(1 - seen, 1e-6) / np.maximum(1 - lower, 1e-6))
         return cls(words, totals, tokens, distinct, MonotoneSequence(begin), offsets, MonotoneSequence(second + offsets[first]),
-                   levels, codes, left)
+                   levels, codes, left, np.bincount(first, pair_counts, size) == totals)
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of word hashes, or -1."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
+        return places(self.words, hashes)
 
     def pair_scores(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """log10 probability of ``second`` after ``first``; NaN for pairs that the model doesn't have."""
@@ -135,7 +159,7 @@ class PairModel:
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(w) or 1 for w in words.to_pylist()), np.uint64, len(words)).view(np.int64)
+    return np.fromiter((max(xxhash.xxh64_intdigest(w), START + 1) for w in words.to_pylist()), np.uint64, len(words)).view(np.int64)
 
 
 def with_ends(ids: np.ndarray, offsets: np.ndarray, end: int, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,51 +183,72 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, n long").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn(docs: DataFrame, common: int = 50_000, pairs: int = 1_000_000, text: str = "text") -> tuple[DataFrame, PairModel]:
-    """The full table of word counts and the model of ``docs``.
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``first, second, n`` for the hashes of all neighbouring words, with the start and the end of every text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets, codes, words = split_words(batch.column(0), lower=True)
+            size = len(words) + 2
+            second, first, _ = with_ends(codes.astype(np.int64), offsets, size - 2, size - 1)
+            pair, n = np.unique(first * size + second, return_counts=True)
+            hashes = np.append(word_hashes(words), [END, START])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes[pair // size], hashes[pair % size], n)], names=["first", "second", "n"])
+
+    return texts.mapInArrow(run, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+
+
+def learn(docs: DataFrame, common: int = 50_000, pairs: int = 1_000_000, text: str = "text") -> tuple[Counts, PairModel]:
+    """The full tables of counts of ``docs``, and the trie of what is most frequent in them.
 
-    ``common`` bounds the words and ``pairs`` the word pairs of the model; the
-    most frequent are taken.
+    ``common`` bounds the words and ``pairs`` the word pairs that the trie holds.
     """
     texts = docs.select(text)
     counts = stored(count_words(texts), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, distinct, most = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()
     ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(common).toPandas().sort_values("word")
-    words, size = top["word"].to_numpy(np.int64), len(top) + 2
-    known = PairModel.build(words, top["n"].to_numpy(np.int64), tokens, distinct, ends, np.zeros(0, np.int64), np.zeros(0, np.int64))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            offsets, codes, own = split_words(batch.column(0), lower=True)
-            second, first, _ = with_ends(known.ids(word_hashes(own))[codes], offsets, size - 2, size - 1)
-            pair, n = np.unique((first * size + second)[(first >= 0) & (second >= 0)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair.astype(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "n"])
-
-    found = stored(texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where("n > 1"), "word-pairs")
-    # The least count that keeps the model within its bound; there are few different counts below any large one.
-    least, held = 2, found.count()
-    while held > pairs:
-        least += max(1, least // 4)
-        held = found.where(F.col("n") >= least).count()
-    kept = found.where(F.col("n") >= least).toPandas().sort_values("pair")
-    return counts, PairModel.build(words, top["n"].to_numpy(np.int64), tokens, distinct, ends, kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.int64))
-
-
-def score(docs: DataFrame, counts: DataFrame, model: PairModel, keep: list[Column], text: str = "text") -> DataFrame:
+    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(common).toArrow().sort_by("word")
+    words, word_counts = (top[c].to_numpy().astype(np.int64) for c in ("word", "n"))
+
+    lowest = lowest_level(most)
+    step = -lowest / 255
+    level = F.floor((F.log10((F.col("n") - DISCOUNT) / F.col("first_n")) - lowest) / step)
+    # As many texts start as end.
+    firsts = counts.select(F.when(F.col("word") == END, START).otherwise(F.col("word")).alias("first"), F.col("n").alias("first_n"))
+    seconds = counts.select(F.col("word").alias("second"), F.col("n").alias("second_n"))
+    found = stored(count_pairs(texts).join(seconds, "second").join(firsts, "first").select(
+        "first", "second", "n", "second_n", (lowest + step * F.greatest(level, F.lit(0))).alias("share")), "word-pairs")
+
+    # The least count that keeps the trie within its bound; there are few different counts.
+    sizes = found.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    fitting = sizes["n"].to_numpy()[np.cumsum(sizes["count"].to_numpy()) <= pairs]
+    kept = found.where(F.col("n") >= int(fitting[-1])).select("first", "second", "n").toArrow() if len(fitting) else found.limit(0).toArrow()
+    size = len(words) + 2
+    first, second = places(words, kept["first"].to_numpy()), places(words, kept["second"].to_numpy())
+    first[kept["first"].to_numpy() == START], second[kept["second"].to_numpy() == END] = size - 1, size - 2
+    inside = np.flatnonzero((first >= 0) & (second >= 0))
+    inside = inside[np.argsort(first[inside] * size + second[inside])]
+    return Counts(counts, found), PairModel.build(words, word_counts, tokens, distinct, ends, first[inside] * size + second[inside], kept["n"].to_numpy()[inside])
+
+
+def score(docs: DataFrame, counts: Counts, model: PairModel, keep: list[Column], text: str = "text") -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``n_tokens, n_known, base_score, score``.
 
-    ``base_score`` takes each token alone, ``score`` is the model's log10
-    probability of the text.  A null or empty text is its end alone.
+    ``base_score`` takes each token alone, ``score`` is the log10 probability
+    of the text with every token after the one before.  A null or empty text is
+    its end alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.select(*keep, F.col(text).alias("_text"))
     names = kept.columns[:-1]
+    whole = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
+    pair_type = pa.struct([("first", pa.int64()), ("second", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        end, logs = len(model.words), np.log10(model.counts + 0.5)
+        end, logs = len(model.words), np.log10(model.counts + 0.5) - whole
         for batch in batches:
+            if not batch.num_rows:
+                continue
             offsets, codes, words = split_words(batch.columns[-1], lower=True)
             hashes = word_hashes(words)
             second, first, ends = with_ends(model.ids(hashes)[codes], offsets, end, end + 1)
@@ -211,25 +256,32 @@ def score(docs: DataFrame, counts: DataFrame, model: PairModel, keep: list[Colum
             both = np.flatnonzero((first >= 0) & (second >= 0))
             code, back = np.unique(first[both] * (end + 2) + second[both], return_inverse=True)
             paired[both] = model.pair_scores(code // (end + 2), code % (end + 2))[back]
-            seen, common = ~np.isnan(paired), second >= 0
-            alone = np.where(common, logs[second], 0.0)
-            left = np.where(first >= 0, model.left_over[first], 0.0)
-            rare = second < 0
-            rare_words = np.insert(hashes[codes], offsets[1:], END)[rare]
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)])[ends].astype(np.int32)), pa.array(rare_words))
+            seen = ~np.isnan(paired)
+            sure = seen | (first >= 0) & (second >= 0) & model.complete[first]
+            alone = np.where(sure, logs[second], 0.0)
+            after = np.where(seen, paired, np.where(sure, alone + model.left_over[first], 0.0))
+            own_second, own_first, _ = with_ends(hashes[codes], offsets, END, START)
+            asked = pa.StructArray.from_arrays([pa.array(own_first[~sure]), pa.array(own_second[~sure])], fields=list(pair_type))
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~sure)])[ends].astype(np.int32)), asked)
             yield pa.RecordBatch.from_arrays([
-                *batch.columns[:-1], pa.array(np.diff(ends)), pa.array(sums(common & (model.counts[second] > 0), ends)),
-                pa.array(sums(alone, ends)), pa.array(sums(np.where(seen, paired, alone + left), ends)), pa.array(sums(~seen, ends)), lists],
-                names=[*names, "n_tokens", "_known", "_alone", "_paired", "_single", "_rare"])
+                *batch.columns[:-1], pa.array(np.diff(ends)), pa.array(sums(sure & (model.counts[second] > 0), ends)),
+                pa.array(sums(alone, ends)), pa.array(sums(after, ends)), lists], names=[*names, "n_tokens", "_known", "_alone", "_after", "_asked"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[:-1]), "n_tokens long", "_known long",
-                        "_alone double", "_paired double", "_single long", "_rare array<long>"])
+                        "_alone double", "_after double", "_asked array<struct<first: long, second: long>>"])
     partly = stored(kept.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "partly-scored")
-    rare = partly.select("_row", F.explode("_rare").alias("word")).join(counts, "word", "left").groupBy("_row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_logs"), F.count("n").alias("_found"))
-    whole = F.lit(float(np.log10(model.tokens + 0.5 * (model.distinct + 1))))
-    logs = F.coalesce("_logs", F.lit(0.0))
-    return partly.drop("_rare").join(rare, "_row", "left").select(
-        *names, "n_tokens", (F.col("_known") + F.coalesce("_found", F.lit(0))).alias("n_known"),
-        (F.col("_alone") + logs - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("_paired") + logs - F.col("_single") * whole).alias("score"))
+
+    alone = lambda n: F.log10(n + 0.5) - whole
+    looked_up = partly.select("_row", F.inline("_asked")).join(counts.pairs.drop("n"), ["first", "second"], "left")
+    pairs = looked_up.select("_row", F.col("second_n").isNotNull().cast("long").alias("known"), alone(F.col("second_n")).alias("alone"), F.col("share").alias("after"))
+    # Pairs that were never seen: the word alone, times what the first word leaves over.
+    free = lambda taken: F.greatest(1 - F.sum(taken), F.lit(1e-6))
+    left = counts.pairs.groupBy("first").agg(F.log10(free(F.pow(F.lit(10.0), "share")) / free(F.pow(F.lit(10.0), alone(F.col("second_n"))))).alias("left"))
+    unseen = (looked_up.where((F.col("second_n") + F.col("share")).isNull()).select("_row", "first", F.col("second").alias("word"))
+              .join(counts.words, "word", "left").join(left, "first", "left"))
+    single = alone(F.coalesce("n", F.lit(0)))
+    others = unseen.select("_row", F.col("n").isNotNull().cast("long"), single, single + F.coalesce("left", F.lit(0.0)))
+    rest = pairs.unionAll(others).groupBy("_row").agg(*(F.sum(c).alias(c) for c in ("known", "alone", "after")))
+    return partly.drop("_asked").join(rest, "_row", "left").select(
+        *names, "n_tokens", (F.col("_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        (F.col("_alone") + F.coalesce("alone", F.lit(0.0))).alias("base_score"), (F.col("_after") + F.coalesce("after", F.lit(0.0))).alias("score"))
