@@ -204,6 +204,13 @@ def test_neighbours_reach_brute_force(spark):
     assert sum(len(set(got[q]) & set(best[q])) for q in best) >= 0.9 * 5 * len(best)
 
 
+def test_search_reaches_the_own_leaf_in_every_tree():
+    vectors = neighbours.unit(np.random.default_rng(4).standard_normal((2000, 16))).astype(np.float32)
+    forest = neighbours.Forest.grow(vectors, 12, 4)
+    for vector, own in zip(vectors[:50], forest.leaves(vectors[:50]), strict=True):
+        assert set(own.tolist()) <= set(forest.search(vector, 1))
+
+
 def test_language_model_scores(docs, texts):
     training = docs.where("doc_id % 5 != 1")
     counts, model = language_model.learn(training, common=8)

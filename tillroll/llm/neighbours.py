@@ -2,10 +2,12 @@
 
 Each tree splits the space at the median of a random direction, again and
 again.  A query walks all trees at once: one priority queue holds the branches
-not taken in any of them, nearest first, until the leaves reached hold enough
-candidates.  The candidates of those leaves are then ranked by exact cosine.
+not taken in any of them, nearest first, until its own leaf in every tree is
+reached and the leaves hold enough candidates.  How many are enough grows with
+the table, or neighbours would be lost in large ones.  The candidates of those leaves are then ranked by exact cosine.
 
-The splits are fitted on a bounded sample; every row is indexed.  Rows meet
+The splits are fitted on a sample; every row is indexed.  Leaves grow with the
+table too, so that each still holds dozens of sampled vectors.  Rows meet
 queries leaf by leaf, and a leaf with many rows is dealt to several groups.
 """
 
@@ -25,6 +27,10 @@ from tillroll.llm.batches import stored
 
 #: Rows of one leaf that are compared in one group.
 GROUP_ROWS = 4000
+#: From this many rows on, leaves and candidates grow, with the given power of the rows.
+BASE_ROWS, GROWTH = 20_000, 0.6
+#: A vector this near to a cut may lie on either side of it, by rounding.
+ON_CUT = 1e-5
 
 
 def usable(vector: Column) -> Column:
@@ -80,11 +86,11 @@ class Forest:
         return -1 - found
 
     def search(self, vector: np.ndarray, wanted: float) -> list[int]:
-        """Leaves of all trees, nearest first, until they hold ``wanted`` sampled vectors."""
+        """The vector's own leaf in every tree, then the nearest others until they hold ``wanted`` sampled vectors."""
         gaps = self.normals @ vector - self.cuts
         queue = [(0.0, root) for root in self.roots]
         found, held = [], 0
-        while queue and held < wanted:
+        while queue and (held < wanted or queue[0][0] < ON_CUT):  # roots are at 0
             far, node = heapq.heappop(queue)
             while node >= 0:
                 side = int(gaps[node] >= 0)
@@ -106,12 +112,13 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled**2).sum(axis=1, keepdims=True))
 
 
-def nearest(rows: DataFrame, query: Column, k: int = 5, trees: int = 12, leaf_rows: int = 400, candidates: int = 12_000,
+def nearest(rows: DataFrame, query: Column, k: int = 5, trees: int = 12, leaf_rows: int = 400, candidates: int = 16_000,
             sample: int = 20_000, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest found of each row where ``query`` holds.
 
-    ``sample`` bounds the rows that place the splits, ``candidates`` is about
-    how many rows a query is compared with.  Vectors without a direction or of
+    ``sample`` bounds the rows that place the splits.  ``candidates`` is about
+    how many rows the leaves of a query hold, and ``leaf_rows`` how many one
+    leaf does, in tables of up to ``BASE_ROWS`` rows.  Vectors without a direction or of
     another length than most, and rows without an id, take no part.  Ties go to
     the smaller id.  Of equal vectors only the first ``k + 1`` ids can be
     results, so the others aren't indexed.
@@ -128,8 +135,9 @@ def nearest(rows: DataFrame, query: Column, k: int = 5, trees: int = 12, leaf_ro
     index = stored(valid.select("id", "v").withColumn("n", F.row_number().over(copies)).where(F.col("n") <= k + 1).drop("n"), "vectors")
     total = index.count()
     some = unit(matrix(index.orderBy(F.xxhash64("id")).limit(sample).select("v").toArrow()["v"]))
-    forest = Forest.grow(some.astype(np.float32), trees, max(4, leaf_rows * len(some) // total))
-    wanted = candidates * len(some) / total
+    share = max(1, total / BASE_ROWS) ** GROWTH * len(some) / total
+    forest = Forest.grow(some.astype(np.float32), trees, max(4, int(leaf_rows * share)))
+    wanted = candidates * share
 
     def place(batches: Iterator[pa.RecordBatch], searching: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
