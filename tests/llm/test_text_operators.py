@@ -180,6 +180,15 @@ def test_quality_counts_and_verdicts(spark, docs, texts):
     assert got[4].kept
 
 
+def test_texts_without_common_words_go_where_these_are_known(spark):
+    """A language that the list of common words doesn't cover keeps its texts and excuses no others."""
+    bare = lambda seed: " ".join("".join(random.Random(f"{seed} {i}").choices("etaoinshrdlu", k=5)) for i in range(150))
+    rows = [(i, prose(5000 + i, 150), "en") for i in range(30)] + [(100 + i, bare(i), "xx") for i in range(10)] + [(200, bare(200), "en")]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not got[200].base_failed and not got[200].kept
+    assert all(got[100 + i].kept for i in range(10))
+
+
 def test_language_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     learned = language.learn_dictionaries(docs, F.col("doc_id") % 4 != 0)

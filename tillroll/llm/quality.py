@@ -18,7 +18,8 @@ from tillroll.llm.batches import stored
 SPACE = r"[\x20\x09-\x0D]"
 #: Character classes; what is in none of them is the last class, letters beyond a-z among it.
 CLASSES = {"lower": "a-z", "upper": "A-Z", "digit": "0-9", "space": r"\x20\x09-\x0D", "stop": ".,;:!?'\"()-", "symbol": r"#*$%&|<>=/\\_@+~^{}\[\]"}
-#: The commonest small words of English, German, French and Spanish.
+#: The commonest small words of these languages.
+WORD_LANGUAGES = ["en", "de", "fr", "es"]
 COMMON_WORDS = [
     "the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on", "with", "as", "be", "by",
     "der", "die", "und", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "ist", "dem", "nicht", "ein", "eine",
@@ -41,7 +42,7 @@ def times(values: Column, one: int) -> Column:
 
 
 def common_counts(words: Column) -> Column:
-    """How often each common word occurs, and how many other words there are.
+    """How often each common word occurs, how many words have no letter, and how many others there are.
 
     Each common word becomes one letter of a short string, in which counting is cheap.
     """
@@ -49,8 +50,9 @@ def common_counts(words: Column) -> Column:
     known = F.array(*map(F.lit, COMMON_WORDS))
     small = F.filter(F.transform(words, F.lower), lambda w: w.isin(COMMON_WORDS))
     spelled = F.array_join(F.transform(small, lambda w: F.char(F.array_position(known, w) + ord("0"))), "")
-    return let(spelled, lambda s: F.array(*(F.length(s) - F.length(F.replace(s, F.lit(c), F.lit(""))) for c in letters),
-                                          F.size(words) - F.length(s)))
+    bare = F.size(F.filter(words, lambda w: ~F.regexp_like(w, F.lit(r"\p{L}"))))
+    return let(F.struct(spelled.alias("s"), bare.alias("bare")), lambda x: F.array(
+        *(F.length(x["s"]) - F.length(F.replace(x["s"], F.lit(c), F.lit(""))) for c in letters), x["bare"], F.size(words) - F.length(x["s"]) - x["bare"]))
 
 
 def repeated_words(words: Column) -> Column:
@@ -92,12 +94,12 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             .select("*", "_words.n_words", "_words.n_repeat_words", "_words.common").drop("_words"))
 
 
-def references(measured: DataFrame, lang: str = "lang") -> list[dict[str, list[float]]]:
+def references(measured: DataFrame, lang: str = "lang") -> list[dict]:
     """Shares of each class and common word over all texts of each language; one entry per language."""
-    sizes = {"characters": len(CLASSES) + 1, "common": len(COMMON_WORDS) + 1}
+    sizes = {"characters": len(CLASSES) + 1, "common": len(COMMON_WORDS) + 2}
     totals = [F.sum(F.col(c)[i]).alias(f"{c}_{i}") for c, n in sizes.items() for i in range(n)]
     rows = measured.where(F.col(lang).isNotNull()).groupBy(lang).agg(*totals).orderBy(lang).collect()
-    found = [{c: [row[f"{c}_{i}"] / max(1, sum(row[f"{c}_{j}"] for j in range(n))) for i in range(n)] for c, n in sizes.items()} for row in rows]
+    found = [{"lang": row[lang]} | {c: [row[f"{c}_{i}"] / max(1, sum(row[f"{c}_{j}"] for j in range(n))) for i in range(n)] for c, n in sizes.items()} for row in rows]
     return [r for r in found if sum(r["characters"]) > 0]
 
 
@@ -110,13 +112,14 @@ def distance(histogram: str, reference: list[float]) -> Column:
     return F.expr(f"sqrt(greatest(({' + '.join(terms)}) / 2, 0D))")
 
 
-def judge(docs: DataFrame, most_characters: float = 0.25, most_common: float = 0.31, least_characters: int = 200,
+def judge(docs: DataFrame, most_characters: float = 0.25, most_common: float = 0.26, least_characters: int = 200,
           least_words: int = 100, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` (without the text) with the counts, both distances, ``base_failed`` and ``kept``.
 
     A text fails the base with under 50 words, or over half of them in repeated
     windows.  Others are kept unless they are long enough to judge and lie
     further than ``most_characters`` or ``most_common`` from every language.
+    Common words are only known for, and only judge, ``WORD_LANGUAGES``.
     A null text has no words.  Without any language all distances are null and
     the base alone decides.
     """
@@ -125,13 +128,15 @@ def judge(docs: DataFrame, most_characters: float = 0.25, most_common: float = 0
     total = lambda c: F.aggregate(c, F.lit(0), lambda a, b: a + b)
     share = lambda c: let(F.greatest(total(c), F.lit(1)), lambda n: F.transform(c, lambda x: x / n))
 
-    def nearest(column: str) -> Column:
+    def nearest(column: str, known: list[dict]) -> Column:
         each = [distance(column, r[column]) for r in known]
         return F.least(*each) if len(each) > 1 else each[0] if each else F.lit(None).cast("double")
 
     far = (((F.col("_size") >= least_characters) & (F.col("character_distance") > most_characters))
-           | ((F.col("n_words") >= least_words) & (F.col("word_distance") > most_common)))
+           | ((F.col("n_words") >= least_words) & (F.col("word_distance") > most_common)
+              & F.coalesce(F.col(lang).isin(WORD_LANGUAGES), F.lit(True))))
     return (measured.withColumns({"_size": total(F.col("characters")), "characters": share(F.col("characters")), "common": share(F.col("common"))})
-            .withColumns({"character_distance": nearest("characters"), "word_distance": nearest("common")})
+            .withColumns({"character_distance": nearest("characters", known),
+                           "word_distance": nearest("common", [r for r in known if r["lang"] in WORD_LANGUAGES])})
             .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).drop("characters", "common", "_size"))
