@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language, language_model, neighbours, packing, personal_data, pieces, quality, repeats, simhash
+from tillroll.llm import bpe, language, language_model, neighbours, packing, personal_data, pieces, quality, repeats, secret_scan, simhash
+from tillroll.sources.storage import new_run_dir
 
 #: The vocabulary's file name below TOKENIZER_DIR, and the id that ends a document.
 WORD_VOCABULARY, DOCUMENT_END = "word_bpe_49k.json", 1
@@ -108,3 +109,18 @@ def text_quality(spark: SparkSession, tables: str) -> DataFrame:
     return quality.judge(documents(spark, tables, "doc_id", "text", "lang")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "character_distance", "word_distance")
+
+
+def secret_spans(spark: SparkSession, tables: str, ledger: str | None = None) -> DataFrame:
+    """Secrets of every document: counts, and spans as ``kind:start:end``; ``ledger`` holds what earlier runs have scanned."""
+    docs = documents(spark, tables, "doc_id", "text")
+    found = secret_scan.find_secrets(docs, ledger or new_run_dir(spark, "secret-ledger"))
+    kinds = [rule.kind for rule in secret_scan.RULES]
+    names = F.array(*map(F.lit, kinds))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = [quality.times(F.col("secrets.kind"), i).cast("long").alias(f"n_{k}") for i, k in enumerate(kinds[:3])]
+    base = joined(F.filter("secrets", lambda s: s["kind"] < 3))
+    return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
