@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language, language_model, neighbours, packing, personal_data, pieces, quality, repeats, secret_scan, simhash
+from tillroll.llm import bpe, language, language_model, neighbours, packing, periodic_runs, personal_data, pieces, quality, repeats, secret_scan, simhash
 from tillroll.sources.storage import new_run_dir
 
 #: The vocabulary's file name below TOKENIZER_DIR, and the id that ends a document.
@@ -124,3 +124,17 @@ def secret_spans(spark: SparkSession, tables: str, ledger: str | None = None) ->
     counts = [quality.times(F.col("secrets.kind"), i).cast("long").alias(f"n_{k}") for i, k in enumerate(kinds[:3])]
     base = joined(F.filter("secrets", lambda s: s["kind"] < 3))
     return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text: their number, the one with most repetitions, and checksums of all and of what collapsing leaves."""
+    found = periodic_runs.collapse_runs(docs)
+    # Most repetitions first, then the smaller start and period.
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("repeats"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    listed = F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.start")).alias("start"), F.col("most.length").alias("length"),
+        (-F.col("most.period")).alias("period"), F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
