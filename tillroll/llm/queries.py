@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language, language_model, neighbours, packing, periodic_runs, personal_data, pieces, quality, repeats, secret_scan, simhash
+from tillroll.llm import bpe, collocations, language, language_model, neighbours, packing, periodic_runs, personal_data, pieces, quality, repeats, secret_scan, simhash
 from tillroll.sources.storage import new_run_dir
 
 #: The vocabulary's file name below TOKENIZER_DIR, and the id that ends a document.
@@ -138,3 +138,8 @@ def run_summary(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.start")).alias("start"), F.col("most.length").alias("length"),
         (-F.col("most.period")).alias("period"), F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def phrases_of_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(documents(spark, tables, "text", "lang"))

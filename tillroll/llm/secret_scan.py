@@ -47,7 +47,7 @@ RULES = (
          "(?i)pass|secret|token|api", value=2, shortest=8),
     Rule("access", "AKIA[A-Z0-9]++", "AKIA", shortest=16),
     Rule("hex", "(?<![0-9a-f])[0-9a-f]{32,}+", "[0-9a-f]{32}"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]++ ){0,3}+PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END (?:[A-Z]++ ){0,3}+PRIVATE KEY-----)?+",
+    Rule("private_key", r"-----BEGIN (?:[A-Z]++ ){0,3}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END (?:[A-Z]++ ){0,3}PRIVATE KEY-----)?+",
          "PRIVATE KEY"),
     Rule("service_token", r"(?<![A-Za-z0-9_])(?:gh[opsur]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{20,}+|AIza[A-Za-z0-9_-]{35,}+)",
          "gh[opsur]_|xox[abprs]-|AIza"),
