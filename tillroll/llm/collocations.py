@@ -14,7 +14,7 @@ are always counted in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,19 @@ from tillroll.llm.periodic_runs import combined
 PIECE_END = r"[.,;:!?\n\v\f\r]+"
 UNDETERMINED = "und"
 OCCURRENCES = "at array<int>, phrase array<long>"
-LISTS = [pa.list_(pa.int32()), pa.list_(pa.int64())]
 #: Bits for each frequent phrase in the set that drops occurrences, and its largest size (128 MB).
 BITS_EACH, MOST_BITS = 16, 1 << 30
+#: Bytes of text, and occurrences, that a task works on at once; a longer text comes alone.
+TEXT_BYTES, AT_ONCE = 1 << 23, 1 << 20
+
+
+def portions(batches: Iterator[pa.RecordBatch], size: Callable[[pa.Array], pa.Array], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces, cut whenever ``size`` of the first column adds up to ``most``."""
+    for batch in batches:
+        total = np.cumsum(pc.fill_null(size(batch.column(0)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(total // most, prepend=-1))
+        for start, stop in zip(starts, np.append(starts[1:], batch.num_rows), strict=True):
+            yield batch.slice(start, stop - start)
 
 
 def hashes_of(values: pa.Array) -> np.ndarray:
@@ -64,7 +74,7 @@ def keys_of(lang: np.ndarray, word: np.ndarray, langs: pa.Array, words: pa.Array
 def count_words(texts: DataFrame) -> DataFrame:
     """``phrase, lang, word, n`` for every word of every language, and all words together under a null word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, pc.binary_length, TEXT_BYTES):
             _, own, lang, word, langs, words = words_of_pieces(*batch.columns)
             n = np.bincount(own[own >= 0], minlength=len(lang))
             used = np.flatnonzero(n)
@@ -104,7 +114,7 @@ def relation(offsets: np.ndarray, kept: np.ndarray, at: np.ndarray, phrase: np.n
 def word_occurrences(texts: DataFrame, frequent: Broadcast[np.ndarray]) -> DataFrame:
     """The relation of frequent words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, pc.binary_length, TEXT_BYTES):
             offsets, own, lang, word, langs, words = words_of_pieces(*batch.columns)
             keys = keys_of(lang, word, langs, words)
             kept = np.append(contains(frequent.value, keys), False)[own]
@@ -133,7 +143,7 @@ def joint_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def count_neighbours(occurrences: DataFrame) -> DataFrame:
     """``phrase, first, second, n`` for phrases one word longer, from all pairs of neighbouring occurrences."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, pc.list_value_length, AT_ONCE):
             _, _, first, second = neighbours(batch)
             keys, at, n = np.unique(joint_keys(first, second), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, first[at], second[at], n)], names=["phrase", "first", "second", "n"])
@@ -145,7 +155,7 @@ def count_neighbours(occurrences: DataFrame) -> DataFrame:
 def extended(occurrences: DataFrame, frequent: Broadcast[np.ndarray]) -> DataFrame:
     """The relation of frequent phrases one word longer."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, pc.list_value_length, AT_ONCE):
             offsets, at, first, second = neighbours(batch)
             keys = joint_keys(first, second)
             yield relation(offsets, contains(frequent.value, keys), at, keys)
