@@ -23,9 +23,10 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 from pyspark.sql.window import Window
 
-from tillroll.llm.batches import split_words, stored
+from tillroll.llm.batches import add_columns, split_words, stored
 from tillroll.llm.periodic_runs import combined
 
 #: Characters that end a piece; no phrase spans two pieces.
@@ -35,7 +36,7 @@ OCCURRENCES = "at array<int>, phrase array<long>"
 #: Bits for each frequent phrase in the set that drops occurrences, and its largest size (128 MB).
 BITS_EACH, MOST_BITS = 16, 1 << 30
 #: Bytes of text, and occurrences, that a task works on at once; a longer text comes alone.
-TEXT_BYTES, AT_ONCE = 1 << 23, 1 << 20
+TEXT_BYTES, AT_ONCE = 1 << 22, 1 << 19
 
 
 def portions(batches: Iterator[pa.RecordBatch], size: Callable[[pa.Array], pa.Array], most: int) -> Iterator[pa.RecordBatch]:
@@ -140,16 +141,17 @@ def joint_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return combined(first.view(np.uint64), second.view(np.uint64)).view(np.int64)
 
 
-def count_neighbours(occurrences: DataFrame) -> DataFrame:
-    """``phrase, first, second, n`` for phrases one word longer, from all pairs of neighbouring occurrences."""
+def count_neighbours(occurrences: DataFrame, least: int) -> DataFrame:
+    """``phrase, first, second, n`` for phrases one word longer, from all pairs of neighbouring occurrences, if frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, pc.list_value_length, AT_ONCE):
             _, _, first, second = neighbours(batch)
-            keys, at, n = np.unique(joint_keys(first, second), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, first[at], second[at], n)], names=["phrase", "first", "second", "n"])
+            _, at, n = np.unique(joint_keys(first, second), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (first[at], second[at], n)], names=["first", "second", "n"])
 
-    pairs = occurrences.mapInArrow(run, "phrase long, first long, second long, n long")
-    return pairs.groupBy("phrase").agg(F.min("first").alias("first"), F.min("second").alias("second"), F.sum("n").alias("n"))
+    pairs = occurrences.mapInArrow(run, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    key = lambda: lambda first, second: [joint_keys(first.to_numpy(), second.to_numpy())]
+    return add_columns(pairs.where(F.col("n") >= least), ["first", "second"], [StructField("phrase", LongType())], key)
 
 
 def extended(occurrences: DataFrame, frequent: Broadcast[np.ndarray]) -> DataFrame:
@@ -179,7 +181,7 @@ def frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFr
     for _ in range(longest - 1):
         held = members(levels[-1], levels[-1].count())
         occurrences = stored(word_occurrences(texts, held) if occurrences is None else extended(occurrences, held), "occurrences")
-        found = count_neighbours(occurrences).where(F.col("n") >= least)
+        found = count_neighbours(occurrences, least)
         head = levels[-1].select(F.col("phrase").alias("first"), "lang", F.col("text").alias("_head"), "heads")
         tail = levels[-1].select(F.col("phrase").alias("second"), "last", "tails")
         levels.append(stored(found.join(head, "first").join(tail, "second").select(
