@@ -41,7 +41,8 @@ def with_calendar_date(per_key: DataFrame, dim_date: DataFrame | None) -> DataFr
     """
     if dim_date is not None:
         return per_key.join(dim_date, "date_key")
-    return per_key.withColumn("full_date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+    parts = [F.floor(F.col("date_key") / 10000), F.floor(F.col("date_key") / 100) % 100, F.col("date_key") % 100]
+    return per_key.withColumn("full_date", F.make_date(*(p.cast("int") for p in parts)))
 
 
 def daily_revenue(fact_sales: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:

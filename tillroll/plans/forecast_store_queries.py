@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tillroll.operators import aggregates as agg
 from tillroll.plans.sql_fragments import SERIES_CTES, with_ctes
 from tillroll.plans.warehouse import FORECAST_TABLE, Warehouse, table_path
-from tillroll.sources.csv_export import export_csv
+from tillroll.sources.csv_export import export_csv, read_csv_extract
 from tillroll.sources.storage import new_run_dir, path_exists
 
 FORECAST_KEY = ("branch_code", "model", "run_date", "forecast_date")
 LATEST_COLUMNS = (*FORECAST_KEY, "forecast_id", "predicted_revenue", "lower_bound", "upper_bound", "created_at")
-EXPORT_COLUMNS = ("forecast_id", "branch_code", "model", "date", "predicted_revenue", "lower_bound", "upper_bound")
 EXPORT_SCHEMA = (
     "forecast_id bigint, branch_code string, model string, date date, predicted_revenue double, "
     "lower_bound double, upper_bound double"
@@ -92,8 +91,7 @@ def export_forecast_log(spark: SparkSession, log_path: str, out_path: str) -> Da
     if not path_exists(spark, log_path):
         return spark.createDataFrame([], EXPORT_SCHEMA)
     export_csv(stored_forecast_rows(spark.read.parquet(log_path)), out_path)
-    back = spark.read.option("header", True).schema(EXPORT_SCHEMA).csv(out_path)
-    return back.select(*EXPORT_COLUMNS)
+    return read_csv_extract(spark, out_path, EXPORT_SCHEMA)
 
 
 def export_stored_forecast(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

@@ -29,8 +29,8 @@ from tillroll.plans.quality_queries import write_quality_log
 from tillroll.plans.series_queries import BY, ridge_forecast
 from tillroll.plans.warehouse import StoredWarehouse, Warehouse
 from tillroll.sources.csv_export import export_csv, export_csv_bom
-from tillroll.sources.feed import SOURCE_ORDER, conform_feed, read_feed, valid_lines
-from tillroll.sources.storage import cut_lineage, path_exists
+from tillroll.sources.feed import SOURCE_ORDER, conform_feed, quarantine, read_feed, read_sales_csv, valid_lines
+from tillroll.sources.storage import cut_lineage, new_run_dir, path_exists
 from tillroll.sources.tables import TableStore, WarehouseVersions
 
 # ---------------------------------------------------------------------------
@@ -89,6 +89,22 @@ def build_warehouse(spark: SparkSession, feed: DataFrame, root: str,
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def refresh_from_csv(spark: SparkSession, csv_path: str, root: str,
+                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rebuild the warehouse below ``root`` from a folder of header CSVs; returns the row counts of ``build_warehouse``.
+
+    Every header is checked before anything is written.  The lines are parsed
+    once into ``landing``, and the invalid ones are kept with their reason in
+    ``quarantine``, both below the folder of this run.
+    """
+    lines = read_sales_csv(spark, csv_path)
+    run = new_run_dir(spark, "csv-refresh", root)
+    lines.write.parquet(f"{run}/landing")
+    landed = read_feed(spark, f"{run}/landing")
+    quarantine(landed).write.parquet(f"{run}/quarantine")
+    return build_warehouse(spark, landed, root, max_broadcast_rows)
+
+
 def current_warehouse(spark: SparkSession, root: str) -> StoredWarehouse:
     store = WarehouseVersions(spark, root).current()
     if store is None:

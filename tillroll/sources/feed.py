@@ -8,11 +8,17 @@ keeps the whole line and the first reason it failed.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.functions.parsing import invalid_reason, parse_sale_date, parse_sale_time
+from tillroll.sources.csv_export import FORMAT
+from tillroll.sources.storage import first_lines
 
 # Columns of a feed line and their types, in the order the feed declares them.
 FEED_COLUMNS = (
@@ -86,26 +92,56 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return conform_feed(spark.read.parquet(path))
 
 
-def read_sales_csv(spark: SparkSession, path: str, source_file: str | None = None) -> DataFrame:
-    """Read header CSVs of sales lines, binding columns by their header names.
+def csv_layouts(spark: SparkSession, path: str) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+    """The CSV files below ``path`` by their header and whether a cell holds a line break.
+
+    A line with an odd number of quotes begins or ends such a cell.  Only the
+    list of files and their headers reach the driver.  Raises
+    ``FeedSchemaError`` if a file lacks a column.
+    """
+    lines = spark.read.text(path)
+    files = lines.inputFiles()
+    odd = F.length(F.regexp_replace("value", '[^"]+', "")) % 2 == 1
+    # The same file may be written file:/a and file:///a, so only its path counts.
+    broken = {urlsplit(r[0]).path for r in lines.where(F.contains("value", F.lit('"')) & odd).select("_metadata.file_path").distinct().collect()}
+    layouts: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for file, line in zip(files, first_lines(spark, files), strict=True):
+        header = tuple(next(csv.reader([line]), []))
+        missing = [h for h, _ in CSV_HEADER_NAMES if h not in header]
+        if missing:
+            raise FeedSchemaError(f"{file} is missing columns: {', '.join(missing)}")
+        layouts.setdefault((header, urlsplit(file).path in broken), []).append(unquote(file))
+    return layouts
 
-    Every value is read as text and cast afterwards, so an explicit schema can
-    never bind by position.  ``source_file`` is the file path (or the given
-    name), ``received_at`` the file's modification time, and ``line_no`` the
-    line's position among the file's data lines, from 1.
 
-    Line numbers come from the file splits rather than a window over the
-    file: each split counts its rows, the counts of earlier splits of the
-    same file give its offset, and rows add their position in the split.  A
-    single very large file is therefore numbered by many tasks.
+def read_sales_csv(spark: SparkSession, path: str, source_file: str | None = None) -> DataFrame:
+    """Read header CSVs of sales lines, binding columns by each file's own header names.
+
+    Files with the same header are read together.  Cells may hold doubled
+    quotes, outer blanks and line breaks, all kept; an empty cell is NULL.
+    Only where the file's own lines end with CR LF, a CR LF in a cell becomes LF.
+    ``source_file`` is the file path (or the given name), ``received_at`` the
+    file's modification time, and ``line_no`` the record's position among the
+    file's data records, from 1.
+
+    A file with line breaks in its cells is read by one task.  Any other is
+    split, and a very large one is numbered by many tasks: each split counts
+    its rows, and the counts of earlier splits give its offset.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    missing = [h for h, _ in CSV_HEADER_NAMES if h not in raw.columns]
-    if missing:
-        raise FeedSchemaError(f"CSV is missing columns: {', '.join(missing)}")
+    parts = [_read_layout(spark, files, header, broken, source_file) for (header, broken), files in csv_layouts(spark, path).items()]
+    if not parts:
+        raise FeedSchemaError(f"no CSV file below {path}")
+    return conform_feed(reduce(DataFrame.unionByName, parts))
+
+
+def _read_layout(spark: SparkSession, files: list[str], header: tuple[str, ...], broken: bool, source_file: str | None) -> DataFrame:
+    """The lines of files that share one header."""
+    # Cells are bound by position within one layout, so odd or repeated names of other columns do no harm.
+    cells = ", ".join(f"_{i} string" for i in range(len(header)))
+    raw = spark.read.schema(cells).options(**FORMAT, multiLine=broken).csv(files)
     pid = F.spark_partition_id()
     meta = raw.select(
-        *[F.col(f"`{h}`").alias(c) for h, c in CSV_HEADER_NAMES],
+        *[F.nullif(F.col(f"_{header.index(h)}"), F.lit("")).alias(c) for h, c in CSV_HEADER_NAMES],
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -118,12 +154,11 @@ def read_sales_csv(spark: SparkSession, path: str, source_file: str | None = Non
     # One row per file split: small by construction, so it is broadcast.
     offsets = splits.select("_path", "_block", "_pid", "_start",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = meta.join(F.broadcast(offsets), ["_path", "_block", "_pid"]).select(
+    return meta.join(F.broadcast(offsets), ["_path", "_block", "_pid"]).select(
         "*",
         (F.lit(source_file) if source_file else F.col("_path")).alias("source_file"),
         (F.col("_offset") + F.col("_pos") - F.col("_start") + 1).cast("bigint").alias("line_no"),
     )
-    return conform_feed(numbered)
 
 
 def with_parsed(feed: DataFrame) -> DataFrame:

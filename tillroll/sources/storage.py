@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,3 +67,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def first_lines(spark: SparkSession, uris: list[str], most_bytes: int = 1 << 16) -> list[str]:
+    """The first line of each file, without a byte-order mark; only its first bytes are read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def first_line(uri: str) -> str:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        stream = path.getFileSystem(conf).open(path)
+        try:
+            start = bytes(stream.readNBytes(most_bytes))
+        finally:
+            stream.close()
+        return start.decode("utf-8-sig", errors="ignore").replace("\r", "\n").split("\n", 1)[0]
+
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(first_line, uris))
