@@ -121,21 +121,25 @@ def dds_dim_payment(nds_payment: DataFrame) -> DataFrame:
     )
 
 
-def dds_dim_customer(types: DataFrame, genders: DataFrame) -> DataFrame:
+def customer_pairs(types: DataFrame, genders: DataFrame) -> DataFrame:
     """Every customer type with every gender, sold together or not.
 
     This dimension is by definition the full product of the two (small)
     member lists, so it is built as their Cartesian product; its size is the
     product of the two dimension sizes, never of the fact.
     """
-    pairs = types.crossJoin(F.broadcast(genders)).select(
+    return types.crossJoin(F.broadcast(genders)).select(
         "customer_type_id",
         F.col("type_name").alias("customer_type_name"),
         "gender_id",
         "gender_name",
         segment_label("type_name", "gender_name").alias("customer_segment"),
     )
-    return assign_surrogate_keys(pairs, "customer_key", ["customer_type_id", "gender_id"])
+
+
+def dds_dim_customer(types: DataFrame, genders: DataFrame) -> DataFrame:
+    """``customer_pairs`` with generated keys."""
+    return assign_surrogate_keys(customer_pairs(types, genders), "customer_key", ["customer_type_id", "gender_id"])
 
 
 def dds_dim_date(invoice_dates: DataFrame, column: str = "invoice_date") -> DataFrame:

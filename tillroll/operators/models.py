@@ -19,6 +19,7 @@ from tillroll.functions.labels import FORECAST_BAND, forecast_bounds
 from tillroll.operators import series as S
 from tillroll.operators.linear import (
     fit_grouped,
+    moment_columns,
     predict,
     regression_metrics,
     running_moments,
@@ -174,6 +175,16 @@ def adaptive_ridge(features: DataFrame, by: Sequence[str], alpha: float = RIDGE_
     return table, scored
 
 
+def ridge_models(features: DataFrame, by: Sequence[str], alpha: float = RIDGE_ALPHA) -> DataFrame:
+    """``*by, coef, last_date, m`` of each ridge fit alone, from one aggregate; two training rows are needed."""
+    train = F.col("split") == "train"
+    sums = [F.sum(F.when(train, t)) for t in moment_columns(RIDGE_FEATURES, "revenue_smoothed", "weight")]
+    moments = features.groupBy(*by).agg(F.count_if(train).alias("n"), F.array(*sums).alias("moments"),
+                                        F.max("date").alias("last_date"), F.max("m").alias("m"))
+    coef = solve_moments("moments", len(RIDGE_FEATURES), alpha)
+    return moments.where(F.col("n") >= 2).select(*by, coef.alias("coef"), "last_date", "m").where(F.col("coef").isNotNull())
+
+
 def adaptive_ridge_report(table: DataFrame, by: Sequence[str]) -> DataFrame:
     return table.select(*by, F.col("window_rows").cast("int"), *_coef_columns(RIDGE_FEATURES), "train_rows",
                         "test_rows", "train_r2", "train_mae", "test_r2", "test_mae", "test_rmse", "test_mape")

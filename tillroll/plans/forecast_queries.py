@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import aggregates as agg
+from tillroll.operators import backtest as BT
 from tillroll.operators import holt_winters as HW
 from tillroll.operators import models as M
 from tillroll.operators import series as S
@@ -48,6 +49,19 @@ def week_ahead_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return week_ahead(branch_series(spark, tables_dir))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The week-ahead forecast replayed at every sale day of each branch, beside the actual revenue and a naive baseline."""
+    return BT.backtest(branch_series(spark, tables_dir), BY)
+
+
+def calibrated_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The week-ahead forecast with a 90% band from its own past errors, and how often bands held."""
+    series = branch_series(spark, tables_dir)
+    last = series.groupBy(*BY).agg(F.max("date").alias("last"))
+    ahead = week_ahead(series).join(last, list(BY)).withColumn("horizon", F.datediff("date", "last"))
+    return BT.calibrated_bands(ahead, cut_lineage(BT.backtest(series, BY)), BY)
+
+
 def holt_winters_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return HW.holt_winters_forecast(branch_series(spark, tables_dir), BY)
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ from tillroll.operators.dedupe import first_per_key
 from tillroll.sources.storage import path_exists
 
 
+# Tables laid out in one folder per sale day, and the column that names it.
+PARTITIONS = {"nds.fact_invoice": "invoice_date", "dds.fact_sales": "date_key", "mart.detailed_sales": "invoice_date",
+              "lines.loaded": "invoice_date"}
+
+
 class TableStore:
     """Parquet tables below one root folder."""
 
@@ -84,6 +90,39 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, key: Sequence[str], ord
     return first.join(target.select(*key), list(key), "left_anti")
 
 
+class DailyStore(TableStore):
+    """A warehouse version that wrote only the sale days it changed.
+
+    ``DAYS_TABLE`` names the version that holds each day.  Tables in
+    ``partitions`` are read as the union of those versions, each filtered to
+    its own days, so unchanged days are neither copied nor read twice.
+    """
+
+    DAYS_TABLE = "lines.days"
+
+    def __init__(self, spark: SparkSession, root: str, partitions: Mapping[str, str]):
+        super().__init__(spark, root)
+        self.partitions = partitions
+        held: dict[str, list[_dt.date]] = {}
+        for day, version in super().read(self.DAYS_TABLE).collect():
+            held.setdefault(version, []).append(day)
+        self.versions = held
+
+    def read(self, name: str, columns: Sequence[str] | None = None, days: Collection[_dt.date] | None = None) -> DataFrame:
+        if name not in self.partitions:
+            return super().read(name, columns)
+        column = self.partitions[name]
+        parts = []
+        for version, held in sorted(self.versions.items()):
+            own = [d for d in held if days is None or d in days]
+            if own or not parts:  # a version without wanted days still gives the columns
+                values = own if column == "invoice_date" else [d.year * 10000 + d.month * 100 + d.day for d in own]
+                table = TableStore(self.spark, f"{self.root.rsplit('/', 1)[0]}/{version}").read(name)
+                parts.append(table.where(F.col(column).isin(values)) if own else table.limit(0))
+        found = reduce(DataFrame.unionByName, parts)
+        return found.select(*columns) if columns else found
+
+
 class WarehouseVersions:
     """Versioned refreshes of a set of tables below ``root``.
 
@@ -91,9 +130,10 @@ class WarehouseVersions:
     ``<root>/_current`` at it; readers resolve the pointer first.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partitions: Mapping[str, str] = PARTITIONS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partitions = partitions
 
     def new_version(self) -> tuple[str, TableStore]:
         stamp = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S")
@@ -108,4 +148,5 @@ class WarehouseVersions:
         if not path_exists(self.spark, f"{self.root}/_current"):
             return None
         version = self.spark.read.parquet(f"{self.root}/_current").agg(F.max("version")).first()[0]
-        return TableStore(self.spark, f"{self.root}/versions/{version}")
+        store = TableStore(self.spark, f"{self.root}/versions/{version}")
+        return DailyStore(self.spark, store.root, self.partitions) if store.exists(DailyStore.DAYS_TABLE) else store
