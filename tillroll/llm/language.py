@@ -18,32 +18,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 from pyspark.sql.window import Window
 
-from tillroll.llm.batches import add_columns
+from tillroll.llm.batches import add_columns, stored
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 
 
+def even_share(sizes: list[int], total: int) -> int:
+    """The length to cut texts of these sizes to, so that together they come to ``total``, or all of them whole."""
+    left = total
+    for i, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - i) >= left:
+            return max(1, left // (len(sizes) - i))
+        left -= size
+    return max([1, *sizes])
+
+
 def learn_dictionaries(docs: DataFrame, labelled: Column, sample_docs: int = 400, dictionary_bytes: int = 64_000,
                        text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """A dictionary per language, from at most ``sample_docs`` of its labelled texts.
 
-    The texts are picked by hash, so repeats of one text count once, and each
-    gives an equal share of ``dictionary_bytes``.  Rows with a null text or
-    language teach nothing.
+    Texts of any length teach.  They are picked by hash, so repeats of one text
+    count once.  Short texts are taken whole; each longer one gives an equal
+    stretch, from a place that its hash decides, so that ``dictionary_bytes``
+    are filled if the texts suffice.  Rows with a null text or language teach
+    nothing.
     """
-    share = dictionary_bytes // sample_docs
-    picked = (docs.where(labelled & F.col(lang).isNotNull() & (F.length(text) >= share))
-              .select(F.col(lang).alias("lang"), F.substring(text, 1, share * 4).alias("text"), F.xxhash64(text).alias("pick")))
+    known = docs.where(labelled & F.col(lang).isNotNull() & (F.col(text) != "")).select(
+        F.col(lang).alias("lang"), F.xxhash64(text).alias("pick"), F.col(text).alias("text"))
     order = Window.partitionBy("lang").orderBy("pick")
-    rows = (picked.withColumn("n", F.dense_rank().over(order)).where(F.col("n") <= sample_docs)
-            .groupBy("lang", "pick").agg(F.min("text").alias("text"))
-            .groupBy("lang").agg(F.array_sort(F.collect_list("text")).alias("texts")).collect())
-    found = {}
-    for row in rows:
-        own = max(share, dictionary_bytes // len(row.texts))
-        found[row.lang] = b"\n".join(t.lower().encode()[:own] for t in row.texts)[:dictionary_bytes]
-    return dict(sorted(found.items()))
+    # Only hashes are ranked; the texts that belong to the lowest ones are fetched after.
+    lowest = known.select("lang", "pick").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs).drop("n")
+    chosen = stored(known.join(F.broadcast(lowest), ["lang", "pick"]).groupBy("lang", "pick").agg(F.min("text").alias("text")), "language-sample")
+    sizes: dict[str, list[int]] = {}
+    for name, size in chosen.select("lang", F.octet_length("text")).collect():
+        sizes.setdefault(name, []).append(size)
+    if not sizes:
+        return {}
+    share = F.element_at(F.create_map(*(F.lit(x) for n, s in sizes.items() for x in (n, even_share(s, dictionary_bytes)))), F.col("lang"))
+    first = F.pmod("pick", F.greatest(F.length("text") - share + 1, F.lit(1))).cast("int") + 1
+    rows = chosen.select("lang", F.lower(F.substring("text", first, share)).alias("text")).collect()
+    return {name: "\n".join(sorted(r.text for r in rows if r.lang == name)).encode()[:dictionary_bytes] for name in sorted(sizes)}
 
 
 def identify(docs: DataFrame, dictionaries: Mapping[str, bytes], margin: float = 0.005, block: int = 2048,
