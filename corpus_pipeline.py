@@ -17,8 +17,14 @@ from tillroll.llm.queries import DOCUMENT_END, documents, vocabulary
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language is clear; texts without a letter and undecided ones go."""
+    """Documents whose language is clear; texts without a letter and undecided ones go.
+
+    Languages are learnt from the documents' own labels.  Without any label no
+    language can be told, and all documents stay.
+    """
     learned = language.learn_dictionaries(docs, F.lit(True))
+    if not learned:
+        return docs
     return language.identify(docs, learned).where("accepted").select(docs.columns)
 
 
