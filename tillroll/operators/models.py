@@ -190,7 +190,8 @@ def adaptive_ridge_report(table: DataFrame, by: Sequence[str]) -> DataFrame:
                         "test_rows", "train_r2", "train_mae", "test_r2", "test_mae", "test_rmse", "test_mape")
 
 
-def adaptive_forecast(table: DataFrame, by: Sequence[str], horizon: int = HORIZON, after: str = "last_date") -> DataFrame:
+def adaptive_forecast(table: DataFrame, by: Sequence[str], horizon: int = HORIZON, after: str = "last_date",
+                      digits: int | None = 2) -> DataFrame:
     """Extend each ridge model's trend to the ``horizon`` days that follow the date in column ``after``.
 
     The trend counts calendar days from the last smoothed date, so a later
@@ -204,7 +205,7 @@ def adaptive_forecast(table: DataFrame, by: Sequence[str], horizon: int = HORIZO
     x = steps.select(*by, "coef", day.alias("date"), t.alias("trend"), (t * t).alias("trend2"),
                      *[feats[c].alias(c) for c in ("day_of_week", "is_weekend", "month", "week_of_month")])
     p = predict("coef", RIDGE_FEATURES)
-    point, lower, upper = forecast_bounds(p, FORECAST_BAND, clamp=True)
+    point, lower, upper = forecast_bounds(p, FORECAST_BAND, clamp=True, digits=digits)
     return x.select(*by, "date", weekday_name("date").alias("weekday"), point.alias("predicted_revenue"),
                     lower.alias("lower_bound"), upper.alias("upper_bound"))
 

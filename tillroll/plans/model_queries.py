@@ -17,6 +17,7 @@ from tillroll.operators import models as M
 from tillroll.operators import series as S
 from tillroll.operators.holt_winters import holt_winters as fit_holt_winters
 from tillroll.operators.linear import regression_metrics
+from tillroll.operators.rolling import compare_weekly
 from tillroll.plans.series_queries import BY, branch_series
 from tillroll.plans.warehouse import Warehouse
 
@@ -93,6 +94,11 @@ def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rolling_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The models per branch on the same weeks and days, each fitted only on what came before."""
+    return compare_weekly(branch_series(spark, tables_dir), BY)
+
+
 def chain_forest_r2(lagged: DataFrame) -> DataFrame:
     """Test R² of a forest on the chain's lag features with a seeded random split (leaf size 1)."""
     split = S.random_split(lagged, CHAIN)
