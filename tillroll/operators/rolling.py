@@ -78,7 +78,9 @@ def weekly_forecasts(earlier: DataFrame, by: Sequence[str]) -> DataFrame:
 
     baseline = S.trailing_mean(earlier, each).select(*each, F.greatest("trailing_mean", F.lit(0.0)).alias("baseline"))
     keys = ", ".join(f"{c} {earlier.schema[c].dataType.simpleString()}" for c in each)
-    learned = earlier.groupBy(*each).applyInPandas(lambda pdf: learned_forecasts(pdf, by), f"{keys}, date date, holt_winters double, forest double")
+    # Few rows, but much work each: a fixed number of partitions keeps them from being merged into one task.
+    spread = earlier.repartition(int(earlier.sparkSession.conf.get("spark.sql.shuffle.partitions")), *each)
+    learned = spread.groupBy(*each).applyInPandas(lambda pdf: learned_forecasts(pdf, by), f"{keys}, date date, holt_winters double, forest double")
     return reduce(lambda a, b: a.join(b, [*each, "date"], "left"), (lag, trend, ridge), learned).join(baseline, each)
 
 
