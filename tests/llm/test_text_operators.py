@@ -221,26 +221,7 @@ def test_search_reaches_the_own_leaf_in_every_tree():
 
 
 def test_language_model_scores(docs, texts):
-    training = docs.where("doc_id % 5 != 1")
-    counts, model = language_model.learn(training, common=8)
-    got = {r.doc_id: r for r in language_model.score(docs, counts, model, [F.col("doc_id")]).collect()}
-    tokens = {k: [*(t or "").encode().lower().split(), None] for k, t in texts.items()}
-    seen = collections.Counter(w for k in tokens if k % 5 != 1 for w in tokens[k])
-    whole = math.log10(seen.total() + 0.5 * (len(seen) + 1))
-    for key, own in tokens.items():
-        assert got[key].base_score == pytest.approx(sum(math.log10(seen[w] + 0.5) - whole for w in own))
-        assert (got[key].n_tokens, got[key].n_known) == (len(own), sum(w in seen for w in own))
-    # After any known word, the probabilities of all words, seen and unseen, sum to one.
-    size = len(model.words) + 2
-    alone = (np.append(model.counts[:-1], 0) + 0.5) / 10**whole
-    for first in range(size - 2):
-        paired = model.pair_scores(np.full(size, first), np.arange(size))
-        rest = 1 - alone[np.isfinite(paired)].sum()
-        assert np.nansum(10**paired) + 10 ** model.left_over[first] * rest == pytest.approx(1)
-
-
-def test_every_word_pair_counts(docs, texts):
-    """Scores are those of all pairs, however few of them the trie holds."""
+    """Scores are those of a plain count of all pairs, however few words count as frequent."""
     tokens = {k: [*(t or "").encode().lower().split(), None] for k, t in texts.items()}
     training = [k for k in tokens if k % 5 != 1]
     seen = collections.Counter(w for k in training for w in tokens[k])
@@ -248,32 +229,37 @@ def test_every_word_pair_counts(docs, texts):
     for k in training:
         for first, second in zip(["start", *tokens[k]], tokens[k], strict=False):
             after[first][second] += 1
-    whole = seen.total() + 0.5 * (len(seen) + 1)
-    lowest = math.log10(0.25 / max(seen.values()))
-    share = lambda n, total: lowest - lowest / 255 * math.floor((math.log10((n - 0.75) / total) - lowest) / (-lowest / 255))
-
-    def probability(first, second) -> float:
-        own = after[first]
-        if second in own:
-            return share(own[second], own.total())
-        left = (1 - sum(10 ** share(n, own.total()) for n in own.values())) / (1 - sum((seen[w] + 0.5) / whole for w in own))
-        return math.log10((seen[second] + 0.5) / whole * left)
-
-    expected = {k: sum(probability(a, b) for a, b in zip(["start", *own], own, strict=False)) for k, own in tokens.items()}
-    for bounds in ({}, {"common": 8}, {"common": 12, "pairs": 30}):
-        counts, model = language_model.learn(docs.where("doc_id % 5 != 1"), **bounds)
-        got = {r.doc_id: r.score for r in language_model.score(docs, counts, model, [F.col("doc_id")]).collect()}
-        assert got == pytest.approx(expected)
+    alone = lambda word: (seen[word] + 0.5) / (seen.total() + 0.5 * (len(seen) + 1))
+    prior = language_model.PRIOR
+    chance = lambda first, second: (after[first][second] + prior * alone(second)) / (after[first].total() + prior)
+    for first in ["start", *seen, "never seen"]:
+        assert sum(chance(first, w) for w in [*seen, "never seen"]) == pytest.approx(1)
+    for common in (1024, 8, 0):
+        found = language_model.score(docs, F.expr("doc_id % 5 != 1"), [F.col("doc_id"), F.col("lang")], common).collect()
+        assert sorted(r.doc_id for r in found) == sorted(texts)
+        for r in found:
+            own = tokens[r.doc_id]
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in seen for w in own), seen.total())
+            assert r.lang == ("en" if r.doc_id % 2 else None)
+            assert r.base_score == pytest.approx(sum(math.log10(alone(w)) for w in own))
+            # A kept count is within 0.04 % of the true one.
+            assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["start", *own], own, strict=False)), abs=2e-4 * len(own))
+
+
+def test_language_model_without_learning_texts(docs, texts):
+    """Every word is then as likely as any other, and repeated rows are all returned."""
+    found = language_model.score(docs.unionAll(docs), F.lit(None).cast("boolean"), [F.col("doc_id")]).collect()
+    assert len(found) == 2 * len(texts)
+    assert all(r.n_known == r.score == 0 and r.train_tokens == 0 for r in found)
 
 
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    counts, model = language_model.learn(none)
     for result in (repeats.remove_repeats(none), simhash.group_near_duplicates(none), bpe.count_tokens(none, path), packing.pack(none, path, 1),
                    personal_data.find_personal_data(none, personal_data.train(none)), quality.judge(none),
                    language.identify(none, language.learn_dictionaries(none, F.lit(True))),
-                   language_model.score(none, counts, model, [F.col("doc_id")])):
+                   language_model.score(none, F.lit(True), [F.col("doc_id")])):
         assert result.count() == 0
 
 

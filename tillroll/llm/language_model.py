@@ -1,24 +1,24 @@
-"""Word-pair language model in a compact trie, and the probability of whole texts under it.
+"""Word-pair language model in compact tries, and the probability of whole texts under it.
 
-Every word and every pair of words of the training texts is counted, in tables
-that grow with them.  All tasks hold the most frequent words and pairs, in a
-two-level trie of Elias-Fano sequences with probabilities in one byte each.
-What the trie can't decide is looked up in the tables by joins, at the same 256
-levels, so the trie's size changes the speed but not the scores.
+The probability of a word after another is ``(pair + PRIOR * alone) / (context +
+PRIOR)``: how often the learning texts have the pair and its first word, and the
+word's add-half share of all their tokens.  After any word these sum to one.
 
-A pair that was seen has its discounted share of the first word's count.  Any
-other word has its add-half share of all tokens, times what the first word's
-pairs leave over, so the probabilities after any word sum to one.
+Pairs of two frequent words are counted first.  Their trie is bounded by the
+number of frequent words, so every task holds it.  All other pairs travel once,
+to the part of a word in them that isn't frequent, so no part gets crowded.  A
+part holds every occurrence of its pairs: it counts them into a trie of its own
+and scores them there, so no table of pairs is stored and none is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,10 @@ from tillroll.llm.batches import split_words, stored, sums
 
 #: Stand for the end and the start of a text among word hashes.
 END, START = 0, 1
-DISCOUNT = 0.75
+#: So many imagined words after every word, shared out as words are in all texts.
+PRIOR = 100.0
+#: Tokens whose pairs one part may hold, and the fewest parts.
+PART_TOKENS, FEWEST_PARTS = 2_000_000, 32
 
 
 class MonotoneSequence:
@@ -40,7 +43,9 @@ class MonotoneSequence:
         self.size = len(values)
         top = int(values[-1]) if self.size else 0
         self.width = max(0, int(np.log2(max(1, top / max(1, self.size)))))
-        bits = (values[:, None] >> np.arange(self.width) & 1).astype(np.uint8)
+        bits = np.empty((self.size, self.width), np.uint8)
+        for i in range(self.width):
+            bits[:, i] = values >> i & 1
         self.low = np.concatenate([np.packbits(bits.ravel(), bitorder="little"), np.zeros(8, np.uint8)])
         marks = np.zeros((self.size + (top >> self.width) + 64) // 64 * 64, np.uint8)
         marks[(values >> self.width) + np.arange(self.size)] = 1
@@ -85,18 +90,6 @@ class MonotoneSequence:
         return found
 
 
-class Counts(NamedTuple):
-    """Tables of all training texts: ``word, n``, and ``first, second, n, second_n, share`` with the pair's log10 probability."""
-
-    words: DataFrame
-    pairs: DataFrame
-
-
-def lowest_level(most: int) -> float:
-    """log10 probability of a pair seen once after a word seen ``most`` times; 255 even steps lead from it to 0."""
-    return float(np.log10((1 - DISCOUNT) / max(1, most)))
-
-
 def places(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The place of each hash among the sorted ``words``, or -1."""
     if not len(words):
@@ -105,57 +98,53 @@ def places(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(words[at] == hashes, at, -1)
 
 
+class PairTrie:
+    """Counts of pairs of numbers: pointers to each context's successors, and these relative to their context.
+
+    A count is kept as a logarithm of 16 bits, within 0.04 % of its value.
+    """
+
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray, contexts: int, size: int):
+        """``pairs`` are ``context * size + successor``, rising; contexts lie below ``contexts``."""
+        first, second = pairs // max(1, size), pairs % max(1, size)
+        begin = np.searchsorted(first, np.arange(contexts + 1))
+        # Each context's successors go on from where those of the context before ended.
+        last = np.where(np.diff(begin) > 0, second[np.maximum(begin[1:] - 1, 0)] + 1 if len(second) else 0, 0)
+        self.offsets = np.concatenate([[0], np.cumsum(last)])
+        self.pointers, self.successors = MonotoneSequence(begin), MonotoneSequence(second + self.offsets[first])
+        self.codes = np.rint(1024 * np.log2(counts)).astype(np.uint16)
+
+    def counts(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """How often ``second`` follows ``first``."""
+        if not len(self.codes):
+            return np.zeros(len(first))
+        place = self.successors.find(second + self.offsets[first])
+        inside = (place >= self.pointers[first]) & (place < self.pointers[first + 1])
+        return np.where(inside, np.exp2(self.codes[place] / 1024), 0.0)
+
+
 @dataclass
-class PairModel:
-    """The trie: frequent words, pointers to each one's successors, and these relative to their context.
+class FrequentWords:
+    """Counts of all tokens, and of the most frequent words and their pairs.
 
-    ``left_over`` is what the trie's own pairs leave to other words.  It holds
-    for all texts where ``complete`` says that the trie has every successor.
+    The ids after those of the words are the end and the start of a text.
     """
 
-    words: np.ndarray  # sorted hashes; the last two ids are the end and the start of a text
+    words: np.ndarray  # sorted hashes
     counts: np.ndarray
     tokens: int
     distinct: int
-    pointers: MonotoneSequence
-    offsets: np.ndarray
-    successors: MonotoneSequence
-    levels: np.ndarray
-    codes: np.ndarray
-    left_over: np.ndarray
-    complete: np.ndarray
-
-    @classmethod
-    def build(cls, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int, texts: int,
-              pairs: np.ndarray, pair_counts: np.ndarray) -> PairModel:
-        """``pairs`` are ``first * (words + 2) + second``, sorted."""
-        size = len(words) + 2
-        first, second = pairs // size, pairs % size
-        begin = np.searchsorted(first, np.arange(size + 1))
-        # Each context's successors go on from where those of the context before ended.
-        last = np.where(np.diff(begin) > 0, second[np.maximum(begin[1:] - 1, 0)] + 1 if len(second) else 0, 0)
-        offsets = np.concatenate([[0], np.cumsum(last)])[:-1]
-        totals = np.concatenate([counts, [texts, texts]])
-        logs = np.log10(np.maximum(pair_counts - DISCOUNT, 1e-9) / np.maximum(totals[first], 1))
-        lowest = lowest_level(totals.max())
-        levels = lowest + -lowest / 255 * np.arange(256)
-        codes = np.clip(np.floor((logs - lowest) / (-lowest / 255)), 0, 255).astype(np.uint8)
-        single = (np.concatenate([counts, [texts, 0]]) + 0.5) / (tokens + 0.5 * (distinct + 1))
-        seen = np.bincount(first, 10 ** levels[codes], size) if len(first) else np.zeros(size)
-        lower = np.bincount(first, single[second], size) if len(first) else np.zeros(size)
-        left = np.log10(np.maximum(1 - seen, 1e-6) / np.maximum(1 - lower, 1e-6))
-        return cls(words, totals, tokens, distinct, MonotoneSequence(begin), offsets, MonotoneSequence(second + offsets[first]),
-                   levels, codes, left, np.bincount(first, pair_counts, size) == totals)
+    pairs: PairTrie | None = None
+
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """log10 probability of words with these counts, whatever precedes them."""
+        return np.log10(counts + 0.5) - np.log10(self.tokens + 0.5 * (self.distinct + 1))
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of word hashes, or -1."""
-        return places(self.words, hashes)
-
-    def pair_scores(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """log10 probability of ``second`` after ``first``; NaN for pairs that the model doesn't have."""
-        place = self.successors.find(second + self.offsets[first])
-        inside = (place >= self.pointers[first]) & (place < self.pointers[first + 1])
-        return np.where(inside, self.levels[self.codes[place]] if len(self.codes) else 0.0, np.nan)
+        found = places(self.words, hashes)
+        found[hashes == END], found[hashes == START] = len(self.words), len(self.words) + 1
+        return found
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
@@ -172,116 +161,140 @@ def with_ends(ids: np.ndarray, offsets: np.ndarray, end: int, start: int) -> tup
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``word, n`` for the hash of every word, and the end of every text."""
+    """``word, n, uses`` for the hash of every word and the end of a text: its count in the learning texts and in all."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, codes, words = split_words(batch.column(0), lower=True)
-            counts = np.bincount(codes, minlength=len(words)) if len(codes) else np.zeros(len(words), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(word_hashes(words), END)), pa.array(np.append(counts, batch.num_rows))],
-                                             names=["word", "n"])
+            offsets, codes, words = split_words(batch["text"], lower=True)
+            learns = batch["learns"].to_numpy(zero_copy_only=False)
+            n = np.bincount(codes[np.repeat(learns, np.diff(offsets))], minlength=len(words))
+            uses = np.bincount(codes, minlength=len(words))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                np.append(word_hashes(words), END), np.append(n, learns.sum()), np.append(uses, len(learns)))], names=["word", "n", "uses"])
+
+    return texts.mapInArrow(run, "word long, n long, uses long").where("uses > 0").groupBy("word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
-    return texts.mapInArrow(run, "word long, n long").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
 
+def count_frequent_pairs(texts: DataFrame, known: FrequentWords) -> DataFrame:
+    """``pair, n`` for neighbouring frequent words in ``texts``; each task sends a pair once."""
+    size = len(known.words) + 2
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """``first, second, n`` for the hashes of all neighbouring words, with the start and the end of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
         for batch in batches:
-            offsets, codes, words = split_words(batch.column(0), lower=True)
-            size = len(words) + 2
-            second, first, _ = with_ends(codes.astype(np.int64), offsets, size - 2, size - 1)
-            pair, n = np.unique(first * size + second, return_counts=True)
-            hashes = np.append(word_hashes(words), [END, START])
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes[pair // size], hashes[pair % size], n)], names=["first", "second", "n"])
+            offsets, codes, words = split_words(batch["text"], lower=True)
+            second, first, _ = with_ends(known.ids(word_hashes(words))[codes], offsets, size - 2, size - 1)
+            total += np.bincount((first * size + second)[(first >= 0) & (second >= 0)], minlength=size * size)
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], names=["pair", "n"])
 
-    return texts.mapInArrow(run, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def learn(docs: DataFrame, common: int = 50_000, pairs: int = 1_000_000, text: str = "text") -> tuple[Counts, PairModel]:
-    """The full tables of counts of ``docs``, and the trie of what is most frequent in them.
-
-    ``common`` bounds the words and ``pairs`` the word pairs that the trie holds.
-    """
-    texts = docs.select(text)
+def learn_frequent(texts: DataFrame, common: int) -> FrequentWords:
+    """The ``common`` words with most uses in ``texts``, and all their pairs in the learning ones."""
     counts = stored(count_words(texts), "word-counts")
-    tokens, distinct, most = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()
-    ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(common).toArrow().sort_by("word")
-    words, word_counts = (top[c].to_numpy().astype(np.int64) for c in ("word", "n"))
-
-    lowest = lowest_level(most)
-    step = -lowest / 255
-    level = F.floor((F.log10((F.col("n") - DISCOUNT) / F.col("first_n")) - lowest) / step)
+    number = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    tokens, distinct, ends = counts.agg(number("n"), F.count_if(F.col("n") > 0), number(F.when(F.col("word") == END, F.col("n")))).first()
+    top = counts.where(F.col("word") != END).orderBy(F.desc("uses"), "word").limit(common).toArrow().sort_by("word")
+    words, n = (top[c].to_numpy().astype(np.int64) for c in ("word", "n"))
     # As many texts start as end.
-    firsts = counts.select(F.when(F.col("word") == END, START).otherwise(F.col("word")).alias("first"), F.col("n").alias("first_n"))
-    seconds = counts.select(F.col("word").alias("second"), F.col("n").alias("second_n"))
-    found = stored(count_pairs(texts).join(seconds, "second").join(firsts, "first").select(
-        "first", "second", "n", "second_n", (lowest + step * F.greatest(level, F.lit(0))).alias("share")), "word-pairs")
-
-    # The least count that keeps the trie within its bound; there are few different counts.
-    sizes = found.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    fitting = sizes["n"].to_numpy()[np.cumsum(sizes["count"].to_numpy()) <= pairs]
-    kept = found.where(F.col("n") >= int(fitting[-1])).select("first", "second", "n").toArrow() if len(fitting) else found.limit(0).toArrow()
+    known = FrequentWords(words, np.append(n, [ends, ends]), tokens, distinct)
+    pairs = count_frequent_pairs(texts.where("learns"), known).toArrow().sort_by("pair")
     size = len(words) + 2
-    first, second = places(words, kept["first"].to_numpy()), places(words, kept["second"].to_numpy())
-    first[kept["first"].to_numpy() == START], second[kept["second"].to_numpy() == END] = size - 1, size - 2
-    inside = np.flatnonzero((first >= 0) & (second >= 0))
-    inside = inside[np.argsort(first[inside] * size + second[inside])]
-    return Counts(counts, found), PairModel.build(words, word_counts, tokens, distinct, ends, first[inside] * size + second[inside], kept["n"].to_numpy()[inside])
-
-
-def score(docs: DataFrame, counts: Counts, model: PairModel, keep: list[Column], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of ``docs`` with ``n_tokens, n_known, base_score, score``.
-
-    ``base_score`` takes each token alone, ``score`` is the log10 probability
-    of the text with every token after the one before.  A null or empty text is
-    its end alone.
+    known.pairs = PairTrie(pairs["pair"].to_numpy(), pairs["n"].to_numpy(), size, size)
+    return known
+
+
+def score_part(known: FrequentWords, text: np.ndarray, first: np.ndarray, second: np.ndarray, learns: np.ndarray) -> pa.RecordBatch:
+    """Per text what the given pairs add to its score; the pairs hold all occurrences of their rarer word."""
+    firsts, f = np.unique(first, return_inverse=True)
+    seconds, s = np.unique(second, return_inverse=True)
+    learnt, n = np.unique((f * len(seconds) + s)[learns], return_counts=True)
+    trie = PairTrie(learnt, n, len(firsts), len(seconds))
+    frequent = known.ids(seconds)
+    counts = np.where(frequent >= 0, known.counts[frequent], np.bincount(s[learns], minlength=len(seconds)))
+    alone = known.alone(counts)
+    # What frequent words add by themselves is already in the row of the text.
+    own = frequent < 0
+    after = np.log10(trie.counts(f, s) + PRIOR * 10 ** alone[s]) - (own * np.log10(counts + PRIOR))[s]
+    texts, t = np.unique(text, return_inverse=True)
+    return pa.RecordBatch.from_arrays([pa.array(texts), *(pa.array(np.bincount(t, x)) for x in (
+        (own & (counts > 0))[s], (own * alone)[s], after))], names=["_text", "known", "alone", "after"])
+
+
+def score(docs: DataFrame, learns: Column, keep: list[Column], common: int = 1024, text: str = "text") -> DataFrame:
+    """The columns ``keep`` of ``docs`` with ``n_tokens, n_known, train_tokens, base_score, score``.
+
+    The model learns from the texts where ``learns`` holds and scores all.
+    ``base_score`` takes each token alone, ``score`` is the log10 probability of
+    the text with every token after the one before.  A null or empty text is its
+    end alone; where ``learns`` is null, a text teaches nothing.  ``common``
+    sets how many words count as frequent, which doesn't change the scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.select(*keep, F.col(text).alias("_text"))
-    names = kept.columns[:-1]
-    whole = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
-    pair_type = pa.struct([("first", pa.int64()), ("second", pa.int64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        end, logs = len(model.words), np.log10(model.counts + 0.5) - whole
+    flag = F.coalesce(learns, F.lit(False)).alias("learns")
+    known = learn_frequent(docs.select(F.col(text).alias("text"), flag), common)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    names = docs.select(*keep).columns
+    rows = docs.select(F.struct(*keep).alias("own"), F.monotonically_increasing_id().alias("_text"), flag, F.col(text).alias("text"))
+    own_type = rows.schema["own"].dataType.simpleString()
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text with what frequent words tell, and one for each other pair in it."""
+        known = shared.value
+        end = len(known.words)
+        alone, context = known.alone(known.counts), np.log10(known.counts + PRIOR)
+        context[end] = 0  # nothing follows the end
+        fields = ["own", "_text", "n_tokens", "known", "alone", "after", "word", "other", "ahead", "learns"]
         for batch in batches:
             if not batch.num_rows:
                 continue
-            offsets, codes, words = split_words(batch.columns[-1], lower=True)
+            offsets, codes, words = split_words(batch["text"], lower=True)
             hashes = word_hashes(words)
-            second, first, ends = with_ends(model.ids(hashes)[codes], offsets, end, end + 1)
-            paired = np.full(len(second), np.nan)
-            both = np.flatnonzero((first >= 0) & (second >= 0))
-            code, back = np.unique(first[both] * (end + 2) + second[both], return_inverse=True)
-            paired[both] = model.pair_scores(code // (end + 2), code % (end + 2))[back]
-            seen = ~np.isnan(paired)
-            sure = seen | (first >= 0) & (second >= 0) & model.complete[first]
-            alone = np.where(sure, logs[second], 0.0)
-            after = np.where(seen, paired, np.where(sure, alone + model.left_over[first], 0.0))
-            own_second, own_first, _ = with_ends(hashes[codes], offsets, END, START)
-            asked = pa.StructArray.from_arrays([pa.array(own_first[~sure]), pa.array(own_second[~sure])], fields=list(pair_type))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~sure)])[ends].astype(np.int32)), asked)
+            second, first, ends = with_ends(known.ids(hashes)[codes], offsets, end, end + 1)
+            frequent, both = second >= 0, (first >= 0) & (second >= 0)
+            pairs, back = np.unique(first[both] * (end + 2) + second[both], return_inverse=True)
+            then = pairs % (end + 2)
+            after = np.where(frequent, -context[second], 0.0)
+            after[both] += np.log10(known.pairs.counts(pairs // (end + 2), then) + PRIOR * 10 ** alone[then])[back]
+            told = [np.diff(ends), sums(frequent & (known.counts[second] > 0), ends), sums(np.where(frequent, alone[second], 0.0), ends),
+                    sums(after, ends) - context[end + 1]]
+            none = lambda kind, n=batch.num_rows: pa.nulls(n, kind)
+            yield pa.RecordBatch.from_arrays([batch["own"], batch["_text"], *map(pa.array, told), batch["_text"], none(pa.int64()),
+                                              none(pa.bool_()), none(pa.bool_())], names=fields)
+            second_word, first_word, _ = with_ends(hashes[codes], offsets, END, START)
+            rare = np.flatnonzero(~both)
+            ahead = ~frequent[rare]
+            second_word, first_word = second_word[rare], first_word[rare]
+            at = np.repeat(np.arange(batch.num_rows), np.diff(ends))[rare]
+            none = lambda kind: pa.nulls(len(rare), kind)
             yield pa.RecordBatch.from_arrays([
-                *batch.columns[:-1], pa.array(np.diff(ends)), pa.array(sums(sure & (model.counts[second] > 0), ends)),
-                pa.array(sums(alone, ends)), pa.array(sums(after, ends)), lists], names=[*names, "n_tokens", "_known", "_alone", "_after", "_asked"])
-
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[:-1]), "n_tokens long", "_known long",
-                        "_alone double", "_after double", "_asked array<struct<first: long, second: long>>"])
-    partly = stored(kept.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "partly-scored")
-
-    alone = lambda n: F.log10(n + 0.5) - whole
-    looked_up = partly.select("_row", F.inline("_asked")).join(counts.pairs.drop("n"), ["first", "second"], "left")
-    pairs = looked_up.select("_row", F.col("second_n").isNotNull().cast("long").alias("known"), alone(F.col("second_n")).alias("alone"), F.col("share").alias("after"))
-    # Pairs that were never seen: the word alone, times what the first word leaves over.
-    free = lambda taken: F.greatest(1 - F.sum(taken), F.lit(1e-6))
-    left = counts.pairs.groupBy("first").agg(F.log10(free(F.pow(F.lit(10.0), "share")) / free(F.pow(F.lit(10.0), alone(F.col("second_n"))))).alias("left"))
-    unseen = (looked_up.where((F.col("second_n") + F.col("share")).isNull()).select("_row", "first", F.col("second").alias("word"))
-              .join(counts.words, "word", "left").join(left, "first", "left"))
-    single = alone(F.coalesce("n", F.lit(0)))
-    others = unseen.select("_row", F.col("n").isNotNull().cast("long"), single, single + F.coalesce("left", F.lit(0.0)))
-    rest = pairs.unionAll(others).groupBy("_row").agg(*(F.sum(c).alias(c) for c in ("known", "alone", "after")))
-    return partly.drop("_asked").join(rest, "_row", "left").select(
-        *names, "n_tokens", (F.col("_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("_alone") + F.coalesce("alone", F.lit(0.0))).alias("base_score"), (F.col("_after") + F.coalesce("after", F.lit(0.0))).alias("score"))
+                none(batch["own"].type), batch["_text"].take(pa.array(at)), none(pa.int64()), none(pa.int64()), none(pa.float64()), none(pa.float64()),
+                pa.array(np.where(ahead, second_word, first_word)), pa.array(np.where(ahead, first_word, second_word)), pa.array(ahead),
+                batch["learns"].take(pa.array(at))], names=fields)
+
+    def count_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            is_pair = batch["other"].is_valid()
+            yield batch.filter(pc.invert(is_pair)).select(["own", "_text", "n_tokens", "known", "alone", "after"])
+            own, pairs = batch["own"].type, batch.filter(is_pair)
+            if pairs.num_rows:
+                held.append([c.to_numpy(zero_copy_only=False) for c in pairs.select(["_text", "word", "other", "ahead", "learns"]).columns])
+        if not held:
+            return
+        text, word, other, ahead, learns = (np.concatenate(c) for c in zip(*held, strict=True))
+        held.clear()
+        ahead = ahead.astype(bool)
+        found = score_part(shared.value, text, np.where(ahead, other, word), np.where(ahead, word, other), learns.astype(bool))
+        yield pa.RecordBatch.from_arrays([pa.nulls(found.num_rows, own), found["_text"], pa.nulls(found.num_rows, pa.int64()),
+                                          found["known"].cast(pa.int64()), found["alone"], found["after"]],
+                                         names=["own", "_text", "n_tokens", "known", "alone", "after"])
+
+    told = f"own {own_type}, _text long, n_tokens long, known long, alone double, after double"
+    parts = max(FEWEST_PARTS, known.tokens // PART_TOKENS)
+    scored = (rows.mapInArrow(split, f"{told}, word long, other long, ahead boolean, learns boolean")
+              .repartition(parts, "word").mapInArrow(count_and_score, told))
+    kept = [F.first(F.col("own")[n], ignorenulls=True).alias(n) for n in names]
+    return scored.groupBy("_text").agg(
+        *kept, F.sum("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(known.tokens).cast("long").alias("train_tokens"),
+        F.sum("alone").alias("base_score"), F.sum("after").alias("score")).drop("_text")

@@ -99,9 +99,7 @@ def piece_encoding(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """log10 probability of every document; a fifth of them is held out from the model."""
     docs = documents(spark, tables, "doc_id", "text")
-    counts, model = language_model.learn(docs.where(fold(5) != 1))
-    found = language_model.score(docs, counts, model, [F.col("doc_id"), (fold(5) == 1).alias("held_out")])
-    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return language_model.score(docs, fold(5) != 1, [F.col("doc_id"), (fold(5) == 1).alias("held_out")])
 
 
 def text_quality(spark: SparkSession, tables: str) -> DataFrame:
