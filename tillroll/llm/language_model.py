@@ -9,6 +9,7 @@ number of frequent words, so every task holds it.  All other pairs travel once,
 to the part of a word in them that isn't frequent, so no part gets crowded.  A
 part holds every occurrence of its pairs: it counts them into a trie of its own
 and scores them there, so no table of pairs is stored and none is left out.
+Pairs travel packed, many in a row, with 32 bits for the context of a rare word.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ END, START = 0, 1
 #: So many imagined words after every word, shared out as words are in all texts.
 PRIOR = 100.0
 #: Tokens whose pairs one part may hold, and the fewest parts.
-PART_TOKENS, FEWEST_PARTS = 2_000_000, 32
+PART_TOKENS, FEWEST_PARTS = 4_000_000, 32
+#: Texts that a task splits at a time.
+TEXTS_AT_ONCE = 2000
 
 
 class MonotoneSequence:
@@ -205,24 +208,34 @@ def learn_frequent(texts: DataFrame, common: int) -> FrequentWords:
     return known
 
 
-def score_part(known: FrequentWords, text: np.ndarray, first: np.ndarray, second: np.ndarray, learns: np.ndarray) -> pa.RecordBatch:
-    """Per text what the given pairs add to its score; the pairs hold all occurrences of their rarer word."""
-    firsts, f = np.unique(first, return_inverse=True)
-    seconds, s = np.unique(second, return_inverse=True)
-    learnt, n = np.unique((f * len(seconds) + s)[learns], return_counts=True)
-    trie = PairTrie(learnt, n, len(firsts), len(seconds))
-    frequent = known.ids(seconds)
-    counts = np.where(frequent >= 0, known.counts[frequent], np.bincount(s[learns], minlength=len(seconds)))
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each two of ``bounds``."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def score_pairs(known: FrequentWords, ahead: bool, word: np.ndarray, other: np.ndarray, learns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What each pair adds to the known words and both scores of its text.
+
+    All occurrences of each ``word`` are given, which isn't frequent.  It comes
+    second if ``ahead``, and ``other`` is the context.  Else it comes first, and
+    ``other`` is the id of a frequent word.
+    """
+    words, w = np.unique(word, return_inverse=True)
+    others, o = np.unique(other, return_inverse=True)
+    first, second, contexts, size = (o, w, len(others), len(words)) if ahead else (w, o, len(words), len(others))
+    pairs, p = np.unique(first * size + second, return_inverse=True)
+    n = np.bincount(p[learns], minlength=len(pairs))
+    trie = PairTrie(pairs[n > 0], n[n > 0], contexts, size)
+    counts = np.bincount(w[learns], minlength=size) if ahead else known.counts[others]
     alone = known.alone(counts)
-    # What frequent words add by themselves is already in the row of the text.
-    own = frequent < 0
-    after = np.log10(trie.counts(f, s) + PRIOR * 10 ** alone[s]) - (own * np.log10(counts + PRIOR))[s]
-    texts, t = np.unique(text, return_inverse=True)
-    return pa.RecordBatch.from_arrays([pa.array(texts), *(pa.array(np.bincount(t, x)) for x in (
-        (own & (counts > 0))[s], (own * alone)[s], after))], names=["_text", "known", "alone", "after"])
+    after = np.log10(trie.counts(pairs // size, pairs % size) + PRIOR * 10 ** alone[pairs % size])[p]
+    if not ahead:  # the row of the text has what a frequent word adds by itself
+        return np.zeros(len(p)), np.zeros(len(p)), after
+    return (counts > 0)[w], alone[w], after - np.log10(counts + PRIOR)[w]
 
 
-def score(docs: DataFrame, learns: Column, keep: list[Column], common: int = 1024, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, learns: Column, keep: list[Column], common: int = 2048, text: str = "text") -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``n_tokens, n_known, train_tokens, base_score, score``.
 
     The model learns from the texts where ``learns`` holds and scores all.
@@ -238,16 +251,16 @@ def score(docs: DataFrame, learns: Column, keep: list[Column], common: int = 102
     rows = docs.select(F.struct(*keep).alias("own"), F.monotonically_increasing_id().alias("_text"), flag, F.col(text).alias("text"))
     own_type = rows.schema["own"].dataType.simpleString()
 
+    parts = max(FEWEST_PARTS, known.tokens // PART_TOKENS)
+    told = ["own", "_text", "n_tokens", "known", "alone", "after"]
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with what frequent words tell, and one for each other pair in it."""
+        """A row for each text with what frequent words tell, and rows of its other pairs for each part."""
         known = shared.value
         end = len(known.words)
         alone, context = known.alone(known.counts), np.log10(known.counts + PRIOR)
         context[end] = 0  # nothing follows the end
-        fields = ["own", "_text", "n_tokens", "known", "alone", "after", "word", "other", "ahead", "learns"]
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             offsets, codes, words = split_words(batch["text"], lower=True)
             hashes = word_hashes(words)
             second, first, ends = with_ends(known.ids(hashes)[codes], offsets, end, end + 1)
@@ -256,44 +269,53 @@ def score(docs: DataFrame, learns: Column, keep: list[Column], common: int = 102
             then = pairs % (end + 2)
             after = np.where(frequent, -context[second], 0.0)
             after[both] += np.log10(known.pairs.counts(pairs // (end + 2), then) + PRIOR * 10 ** alone[then])[back]
-            told = [np.diff(ends), sums(frequent & (known.counts[second] > 0), ends), sums(np.where(frequent, alone[second], 0.0), ends),
-                    sums(after, ends) - context[end + 1]]
-            none = lambda kind, n=batch.num_rows: pa.nulls(n, kind)
-            yield pa.RecordBatch.from_arrays([batch["own"], batch["_text"], *map(pa.array, told), batch["_text"], none(pa.int64()),
-                                              none(pa.bool_()), none(pa.bool_())], names=fields)
-            second_word, first_word, _ = with_ends(hashes[codes], offsets, END, START)
+            texts = batch["_text"].to_numpy()
+            none = lambda *kinds, n=batch.num_rows: [pa.nulls(n, kind) for kind in kinds]
+            yield pa.RecordBatch.from_arrays([
+                batch["own"], batch["_text"], pa.array(np.diff(ends)), pa.array(sums(frequent & (known.counts[second] > 0), ends)),
+                pa.array(sums(np.where(frequent, alone[second], 0.0), ends)), pa.array(sums(after, ends) - context[end + 1]),
+                pa.array((texts % parts).astype(np.int32)), *none(pa.bool_(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())],
+                names=[*told, "part", "ahead", "learns", "words", "others", "texts"])
+
             rare = np.flatnonzero(~both)
             ahead = ~frequent[rare]
-            second_word, first_word = second_word[rare], first_word[rare]
+            own_second, own_first, _ = with_ends(hashes[codes], offsets, END, START)
+            word = np.where(ahead, own_second[rare], own_first[rare])
+            other = np.where(ahead, own_first[rare], second[rare]).astype(np.uint32)
             at = np.repeat(np.arange(batch.num_rows), np.diff(ends))[rare]
-            none = lambda kind: pa.nulls(len(rare), kind)
+            learns = batch["learns"].to_numpy(zero_copy_only=False)
+            group = (word.view(np.uint64) % np.uint64(parts)).astype(np.int64) * 4 + learns[at] * 2 + ahead
+            order = np.argsort(group.astype(np.min_scalar_type(4 * parts)), kind="stable")
+            groups, starts = np.unique(group[order], return_index=True)
+            bounds = np.append(starts, len(order))
+            none = lambda *kinds, n=len(groups): [pa.nulls(n, kind) for kind in kinds]
             yield pa.RecordBatch.from_arrays([
-                none(batch["own"].type), batch["_text"].take(pa.array(at)), none(pa.int64()), none(pa.int64()), none(pa.float64()), none(pa.float64()),
-                pa.array(np.where(ahead, second_word, first_word)), pa.array(np.where(ahead, first_word, second_word)), pa.array(ahead),
-                batch["learns"].take(pa.array(at))], names=fields)
+                *none(batch["own"].type, pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()), pa.array((groups // 4).astype(np.int32)),
+                pa.array(groups % 2 == 1), pa.array(groups % 4 > 1), *(packed(x[order], bounds) for x in (word, other, texts[at]))],
+                names=[*told, "part", "ahead", "learns", "words", "others", "texts"])
 
     def count_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held, own = {}, None
         for batch in batches:
-            is_pair = batch["other"].is_valid()
-            yield batch.filter(pc.invert(is_pair)).select(["own", "_text", "n_tokens", "known", "alone", "after"])
-            own, pairs = batch["own"].type, batch.filter(is_pair)
-            if pairs.num_rows:
-                held.append([c.to_numpy(zero_copy_only=False) for c in pairs.select(["_text", "word", "other", "ahead", "learns"]).columns])
-        if not held:
-            return
-        text, word, other, ahead, learns = (np.concatenate(c) for c in zip(*held, strict=True))
-        held.clear()
-        ahead = ahead.astype(bool)
-        found = score_part(shared.value, text, np.where(ahead, other, word), np.where(ahead, word, other), learns.astype(bool))
-        yield pa.RecordBatch.from_arrays([pa.nulls(found.num_rows, own), found["_text"], pa.nulls(found.num_rows, pa.int64()),
-                                          found["known"].cast(pa.int64()), found["alone"], found["after"]],
-                                         names=["own", "_text", "n_tokens", "known", "alone", "after"])
-
-    told = f"own {own_type}, _text long, n_tokens long, known long, alone double, after double"
-    parts = max(FEWEST_PARTS, known.tokens // PART_TOKENS)
-    scored = (rows.mapInArrow(split, f"{told}, word long, other long, ahead boolean, learns boolean")
-              .repartition(parts, "word").mapInArrow(count_and_score, told))
+            is_text = batch["_text"].is_valid()
+            yield batch.filter(is_text).select(told)
+            own = batch["own"].type
+            for row in batch.filter(pc.invert(is_text)).select(["part", "ahead", "learns", "words", "others", "texts"]).to_pylist():
+                columns = [np.frombuffer(row[c], kind) for c, kind in (("words", np.int64), ("others", np.uint32), ("texts", np.int64))]
+                held.setdefault((row["part"], row["ahead"]), []).append([*columns, np.full(len(columns[0]), row["learns"])])
+        while held:
+            (_, ahead), found = held.popitem()
+            word, other, text, learns = (np.concatenate(c) for c in zip(*found, strict=True))
+            added = score_pairs(shared.value, ahead, word, other, learns)
+            texts, t = np.unique(text, return_inverse=True)
+            n_known, alone, after = (np.bincount(t, x) for x in added)
+            none = lambda kind, n=len(texts): pa.nulls(n, kind)
+            yield pa.RecordBatch.from_arrays([none(own), pa.array(texts), none(pa.int64()), pa.array(n_known.astype(np.int64)),
+                                              pa.array(alone), pa.array(after)], names=told)
+
+    result = f"own {own_type}, _text long, n_tokens long, known long, alone double, after double"
+    scored = (rows.mapInArrow(split, f"{result}, part int, ahead boolean, learns boolean, words binary, others binary, texts binary")
+              .repartitionById(parts, "part").mapInArrow(count_and_score, result))
     kept = [F.first(F.col("own")[n], ignorenulls=True).alias(n) for n in names]
     return scored.groupBy("_text").agg(
         *kept, F.sum("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(known.tokens).cast("long").alias("train_tokens"),
