@@ -31,9 +31,9 @@ END, START = 0, 1
 #: So many imagined words after every word, shared out as words are in all texts.
 PRIOR = 100.0
 #: Tokens whose pairs one part may hold, and the fewest parts.
-PART_TOKENS, FEWEST_PARTS = 4_000_000, 32
-#: Texts that a task splits at a time.
-TEXTS_AT_ONCE = 2000
+PART_TOKENS, FEWEST_PARTS = 2_000_000, 32
+#: Texts whose pairs a task holds at a time.
+TEXTS_AT_ONCE = 1000
 
 
 class MonotoneSequence:
@@ -177,13 +177,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, n long, uses long").where("uses > 0").groupBy("word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
+def few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE))
+
+
 def count_frequent_pairs(texts: DataFrame, known: FrequentWords) -> DataFrame:
     """``pair, n`` for neighbouring frequent words in ``texts``; each task sends a pair once."""
     size = len(known.words) + 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
-        for batch in batches:
+        for batch in few_texts(batches):
             offsets, codes, words = split_words(batch["text"], lower=True)
             second, first, _ = with_ends(known.ids(word_hashes(words))[codes], offsets, size - 2, size - 1)
             total += np.bincount((first * size + second)[(first >= 0) & (second >= 0)], minlength=size * size)
@@ -260,7 +264,7 @@ def score(docs: DataFrame, learns: Column, keep: list[Column], common: int = 204
         end = len(known.words)
         alone, context = known.alone(known.counts), np.log10(known.counts + PRIOR)
         context[end] = 0  # nothing follows the end
-        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+        for batch in few_texts(batches):
             offsets, codes, words = split_words(batch["text"], lower=True)
             hashes = word_hashes(words)
             second, first, ends = with_ends(known.ids(hashes)[codes], offsets, end, end + 1)
