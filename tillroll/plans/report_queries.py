@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.labels import SEGMENT_CUTS
 from tillroll.operators import aggregates as agg
-from tillroll.plans.sql_fragments import SERIES_CTES, WAREHOUSE_CTES, with_ctes
+from tillroll.operators import arrivals
+from tillroll.plans.sql_fragments import FEED_CTES, SERIES_CTES, WAREHOUSE_CTES, with_ctes
 from tillroll.plans.warehouse import Warehouse
 
 
@@ -36,6 +37,32 @@ def daily_branch_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAILY_BRANCH_REVENUE_SQL = with_ctes(SERIES_CTES, "SELECT branch_code, full_date, revenue, invoices FROM daily_branch")
 
 
+def revenue_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each branch's sale day on each arrival day, so that old reports can be reproduced."""
+    return arrivals.revenue_as_known(_wh(spark, tables_dir).valid)
+
+
+REVENUE_AS_KNOWN_SQL = with_ctes(FEED_CTES + """,
+days AS (SELECT DISTINCT CAST(received_at AS DATE) AS k FROM valid),
+first_lines AS (
+  SELECT k, invoice_id, arg_min(v, (source_file, line_no)) AS v FROM days JOIN valid v ON CAST(v.received_at AS DATE) <= k GROUP BY k, invoice_id
+),
+totals AS (
+  SELECT k, v.branch_code AS branch_code, v.invoice_date AS full_date, sum(v.total) AS revenue, count(*) AS invoices
+  FROM first_lines
+  WHERE v.customer_type IS NOT NULL AND v.gender IS NOT NULL AND v.product_line IS NOT NULL AND v.payment IS NOT NULL
+  GROUP BY ALL
+),
+filled AS (
+  SELECT k, branch_code, full_date, revenue, coalesce(invoices, 0) AS invoices
+  FROM (SELECT branch_code, full_date, min(k) AS first_k FROM totals GROUP BY ALL) p JOIN days ON k >= first_k
+  LEFT JOIN totals USING (k, branch_code, full_date)
+)""", """
+SELECT branch_code, full_date, k AS known_from, CAST(revenue AS DECIMAL(28,2)) AS revenue, invoices FROM filled
+WINDOW w AS (PARTITION BY branch_code, full_date ORDER BY k)
+QUALIFY row_number() OVER w = 1 OR revenue IS DISTINCT FROM lag(revenue) OVER w OR invoices <> lag(invoices) OVER w""")
+
+
 def daily_revenue_from_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.daily_revenue_from_mart(_wh(spark, tables_dir).mart)
 
