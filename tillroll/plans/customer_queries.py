@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.operators import segments
 from tillroll.plans.sql_fragments import FEED_CTES, with_ctes
 from tillroll.plans.warehouse import Warehouse, table_path
 from tillroll.sources.storage import cut_lineage
@@ -49,6 +50,11 @@ FROM (SELECT card_id, count(*) AS orders, CAST(sum(total) AS DECIMAL(28,2)) AS r
       FROM purchases GROUP BY card_id)""")
 
 
+def card_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loyalty cards as Premium, Standard or Economy customers by how recently, how often and for how much they buy."""
+    return segments.card_segments(cut_lineage(customer_churn(spark, tables_dir)))
+
+
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month of first purchase and later month: the cards that bought again, and their revenue."""
     bought = invoices_with_card(spark, tables_dir).where("card_id IS NOT NULL")
