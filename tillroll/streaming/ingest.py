@@ -3,9 +3,8 @@
 The source is a folder that receives drop files (Parquet files of feed
 lines).  Every micro-batch keeps, per invoice id, its first valid line in
 stream order (``received_at``, ``source_file``, ``line_no``) and appends it
-only if the id is not in the invoice table yet; the table's id column is
-probed with the batch's ids, so it is read but not shuffled.  Progress lives
-in the checkpoint folder; because a replayed batch is again checked against the
+only if the id is not in the invoice table yet; of the table, only the id
+column is read.  Progress lives in the checkpoint folder; because a replayed batch is again checked against the
 table, a stop and restart neither loses nor repeats an invoice.
 
 A second stream keeps daily revenue per branch current from the invoice
@@ -53,6 +52,13 @@ def first_lines(batch: DataFrame) -> DataFrame:
     return first.select(*INVOICE_COLUMNS)
 
 
+def ids_in_both(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The invoice ids of a batch (``new``, one row each) that are stored too, each once."""
+    # The batch's ids are hashed, so the stored ones needn't be sorted.
+    ids = new.select("invoice_id").hint("shuffle_hash")
+    return stored.select("invoice_id").join(ids, "invoice_id", "left_semi").distinct()
+
+
 def append_batch(table_path: str):
     """``foreachBatch`` function appending the batch's new invoices to ``table_path``."""
 
@@ -63,16 +69,14 @@ def append_batch(table_path: str):
             new.write.mode("append").parquet(table_path)
             return
         # The schema is given, because a first batch that died may have left no file.
-        # A batch is bounded by its trigger, the table is not.  Probe the
-        # table's id column with the batch's ids (broadcast when under the
-        # size limit) so the table is scanned but never shuffled, then drop
-        # the few ids found from the batch.
+        # Only ids travel to find the invoices that are stored already.  These are
+        # few, so the batch's whole rows stay where they are when they are dropped.
         new = new.persist()
+        found = ids_in_both(spark.read.schema(new.schema).parquet(table_path), new).persist()
         try:
-            ids = sized_broadcast(new.select("invoice_id"))
-            stored = spark.read.schema(new.schema).parquet(table_path).select("invoice_id").join(ids, "invoice_id", "left_semi")
-            new.join(stored, "invoice_id", "left_anti").write.mode("append").parquet(table_path)
+            new.join(sized_broadcast(found), "invoice_id", "left_anti").write.mode("append").parquet(table_path)
         finally:
+            found.unpersist()
             new.unpersist()
 
     return write
