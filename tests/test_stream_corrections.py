@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.test_daily_refresh import feed
+from tillroll.sources.feed import conform_feed
 from tillroll.streaming.corrections import corrected_revenue, start_corrected_revenue
 
 
@@ -33,3 +34,14 @@ def test_newer_lines_take_back_old_amounts(spark, tmp_path):
     assert second == {("B1", 7): ("5.25", 2), ("B2", 8): ("10.50", 1)}
     assert run(arrived(5, invoice_id="I2", total=None)) == {("B1", 7): (None, 2), ("B2", 8): ("10.50", 1)}
     assert len([d for d in os.listdir(table) if d.startswith("batch=")]) == 3
+
+
+def test_invoices_that_do_not_come_again_need_no_memory(spark, tmp_path):
+    """The state is a table of plain columns beside the checkpoint, not one kept by the tasks."""
+    drops, table, saved = (str(tmp_path / n) for n in ("drops", "table", "saved"))
+    conform_feed(feed(spark, arrived(2), arrived(3, total="7.00"), arrived(2, invoice_id="I2"))).coalesce(1).write.parquet(drops)
+    query = start_corrected_revenue(spark, drops, table, saved)
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    state = spark.read.parquet(f"{saved}/counted_lines")
+    assert {(r.invoice_id, r.cents) for r in state.collect()} == {("I1", 700), ("I2", 1050)}
