@@ -62,3 +62,16 @@ def test_models_are_compared_on_the_same_weeks(spark):
         for r in week_ahead(series.where((F.col("branch_code") == "daily") & (F.col("date") < F.lit(monday)))).collect():
             ridge += [abs(rows[r.date] - r.predicted_revenue)] if r.date in rows else []
     assert got["daily"].ridge_mae == pytest.approx(np.mean(ridge), abs=0.01)
+
+
+def test_series_is_computed_once_for_all_models(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(day):
+        read.add(1)
+        return float(day)
+
+    days = spark.range(40).select(F.lit("B1").alias("branch_code"), F.date_add(F.lit(dt.date(2019, 1, 7)), F.col("id").cast("int")).alias("date"),
+                                  F.udf(seen, "double")("id").alias("revenue"))
+    compare_weekly(days, ["branch_code"])
+    assert read.value == 40

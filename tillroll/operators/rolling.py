@@ -23,6 +23,7 @@ from tillroll.operators import holt_winters as HW
 from tillroll.operators import models as M
 from tillroll.operators import series as S
 from tillroll.operators.linear import fit_grouped, predict
+from tillroll.sources.storage import cut_lineage
 
 MODELS = ("baseline", "lag_regression", "smoothed_trend", "ridge", "holt_winters", "forest")
 #: Earlier rows that a week needs.
@@ -86,7 +87,8 @@ def weekly_forecasts(earlier: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def compare_weekly(series: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per series: the days compared, each model's mean absolute error on them, and the model with the lowest."""
-    weeks, earlier = weeks_with_history(series, by)
+    # The daily rows are few; stored once, the sales lines behind them aren't read again for each model.
+    weeks, earlier = weeks_with_history(cut_lineage(series), by)
     scored = weeks.join(weekly_forecasts(earlier, by), [*by, "week", "date"])
     errors = scored.groupBy(*by).agg(F.count("*").alias("days"), *[F.avg(F.abs(F.col("revenue") - F.col(m))).alias(f"{m}_mae") for m in MODELS])
     # The first column wins ties.
