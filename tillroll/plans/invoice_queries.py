@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.operators.lookup import sized_broadcast
 from tillroll.plans.sql_fragments import FEED_CTES, WAREHOUSE_CTES, with_ctes
 from tillroll.plans.warehouse import STORE_TABLE, Warehouse, table_path
-from tillroll.sources.storage import new_run_dir
+from tillroll.sources.storage import cut_lineage, new_run_dir
 
 GAPS_SQL = """
   CAST(total_amount - (cogs + tax_amount) AS DECIMAL(28,2)) AS total_gap,
@@ -33,6 +34,8 @@ CONTENT = (
     "invoice_date", "invoice_time", "payment", "cogs", "gross_income", "rating",
 )
 STATE_ORDER = ("valid_from", "from_feed", "source_file", "line_no")
+#: States of one invoice that a task sorts without trouble.
+MANY_STATES = 10_000
 
 
 def changes(states: DataFrame, *keys: str) -> DataFrame:
@@ -43,6 +46,21 @@ def changes(states: DataFrame, *keys: str) -> DataFrame:
             .where("_first OR NOT _same").drop("_first", "_same"))
 
 
+def thin_resent(states: DataFrame, many: int = MANY_STATES) -> DataFrame:
+    """The states, without most repeats of ids that have more than ``many`` of them.
+
+    An id that is resent without end is thinned day by day, so no task sorts all
+    its lines.  A dropped state equals the one before it, so comparing the rest
+    again gives the same changes.  All other rows stay where they are.
+    """
+    resent = cut_lineage(states.groupBy("invoice_id").count().where(F.col("count") > many).select("invoice_id"))
+    if resent.isEmpty():
+        return states
+    ids = sized_broadcast(resent)
+    days = states.join(ids, "invoice_id", "left_semi").withColumn("_day", F.to_date("valid_from"))
+    return states.join(ids, "invoice_id", "left_anti").unionByName(changes(days, "invoice_id", "_day").drop("_day"))
+
+
 def invoice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invoice's versions: the stored row and the feed's lines in time order, one row per change."""
     store = spark.read.parquet(table_path(tables_dir, STORE_TABLE)).select(
@@ -51,11 +69,8 @@ def invoice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = Warehouse.from_tables(spark, tables_dir).valid.select(
         "invoice_id", *CONTENT, F.col("received_at").cast("timestamp_ntz").alias("valid_from"), F.lit(True).alias("from_feed"),
         "source_file", "line_no")
-    # An id that is resent without end is first thinned day by day, so no task sorts all its lines.
-    # A dropped state equals the one before it, so comparing the rest again gives the same changes.
-    daily = changes(store.unionByName(lines).withColumn("_day", F.to_date("valid_from")), "invoice_id", "_day")
     order = Window.partitionBy("invoice_id").orderBy(*STATE_ORDER)
-    return changes(daily, "invoice_id").withColumns({
+    return changes(thin_resent(store.unionByName(lines)), "invoice_id").withColumns({
         "version": F.row_number().over(order), "valid_to": F.lead("valid_from").over(order),
         "is_current": F.lead("from_feed").over(order).isNull(),
     }).select("invoice_id", "version", *CONTENT, "valid_from", "valid_to", "is_current")
