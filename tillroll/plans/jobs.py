@@ -72,9 +72,11 @@ def build_warehouse(spark: SparkSession, feed: DataFrame, root: str,
     def lookup(df: DataFrame, name: str) -> DataFrame:
         return sized_broadcast(df, max_broadcast_rows, rows=counts[name])
 
+    # With all lookups broadcast, the stored fact's days stay together, and its rows needn't travel again.
+    together = all(n <= max_broadcast_rows for name, n in counts.items() if ".dim_" in name)
     counts["dds.fact_sales"] = store.overwrite(
         facts.dds_fact_sales(nds.fact_invoice, lookup(nds.dim_customer, "dds.dim_customer")), "dds.fact_sales",
-        ["date_key"])
+        ["date_key"], together)
     counts["mart.detailed_sales"] = store.overwrite(
         facts.mart_from_nds(
             nds.fact_invoice, lookup(nds.nds_dim_branch, "nds.dim_branch"),
@@ -83,6 +85,7 @@ def build_warehouse(spark: SparkSession, feed: DataFrame, root: str,
         ),
         "mart.detailed_sales",
         ["invoice_date"],
+        together,
     )
     versions.publish(version)
     rows = [("source", feed.count())] + list(counts.items())

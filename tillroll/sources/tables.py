@@ -44,15 +44,17 @@ class TableStore:
         df = self.spark.read.parquet(self.path(name))
         return df.select(*columns) if columns else df
 
-    def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
+    def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), together: bool = False) -> int:
         """Full refresh: replace the table's rows; returns the rows written.
 
         With ``partition_by`` the table is laid out in one folder per value, so
         filters on that column prune whole folders.  The rows are rebalanced
         on the partition columns first: few files per folder, and adaptive
-        execution splits a value holding an outsized share of the rows.
+        execution splits a value holding an outsized share of the rows.  Pass
+        ``together`` for rows read from a table with the same layout and not
+        shuffled since: they are written as they lie.
         """
-        if partition_by:
+        if partition_by and not together:
             df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
