@@ -71,12 +71,15 @@ CONTENT_COLUMNS = tuple({"invoice_date": "date_text", "invoice_time": "time_text
 def conflicting_invoice_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice ids whose valid lines disagree in content, with their number of versions.
 
-    Lines are first collapsed to distinct (id, content) versions with their
-    line count and first and last position, a map-side combinable aggregate;
-    a second aggregate over these few rows per id counts the versions.
+    Only ids with several lines can disagree, and a count by id finds them, so
+    tasks don't sort the contents of all other lines.  The lines left are
+    collapsed to distinct (id, content) versions with their line count and
+    first and last position, a map-side combinable aggregate; a second
+    aggregate over these few rows per id counts the versions.
     """
     valid = with_parsed(_feed(spark, tables_dir)).where(F.col("reason").isNull())
-    versions = valid.groupBy(*CONTENT_COLUMNS).agg(
+    repeated = valid.groupBy("invoice_id").count().where(F.col("count") > 1).select("invoice_id")
+    versions = valid.join(repeated.hint("shuffle_hash"), "invoice_id", "left_semi").groupBy(*CONTENT_COLUMNS).agg(
         F.count("*").alias("_lines"),
         F.min(F.struct("source_file", "line_no")).alias("_first"),
         F.max(F.struct("source_file", "line_no")).alias("_last"),
