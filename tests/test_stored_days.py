@@ -4,7 +4,7 @@ All rows here are made up for the test.
 """
 
 from tests.test_daily_refresh import feed
-from tillroll.plans import jobs
+from tillroll.plans import daily_refresh, jobs
 from tillroll.sources.tables import TableStore
 
 
@@ -20,3 +20,6 @@ def test_days_of_stored_facts_are_not_shuffled_again(spark, tmp_path, monkeypatc
     lines = feed(spark, {}, {"invoice_id": "I2", "date_text": "3/9/2019"})
     jobs.build_warehouse(spark, lines, str(tmp_path / "full"))
     assert shuffled == ["nds.fact_invoice"]
+    shuffled.clear()
+    daily_refresh.add_lines(spark, lines, str(tmp_path / "daily"))
+    assert shuffled == ["lines.loaded"]

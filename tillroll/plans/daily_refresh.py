@@ -132,9 +132,11 @@ def add_lines(spark: SparkSession, lines: DataFrame, root: str, max_broadcast_ro
         written = store.read("lines.loaded").select(*first.columns)
     store.overwrite(members, "lines.members")
     w = ChangedDays(written, members, before and before.read("dds.dim_customer"), max_broadcast_rows)
+    # With all lookups broadcast, the days of the loaded lines stay together in the facts and the mart.
+    together = max(members.count(), w.dim_customer.count()) <= max_broadcast_rows
     for name, table in w.tables().items():
         if name in PARTITIONS and days:
-            store.overwrite(table, name, [PARTITIONS[name]])
+            store.overwrite(table, name, [PARTITIONS[name]], together)
         elif name not in PARTITIONS and name != "dds.dim_date":
             store.overwrite(table, name)
 
