@@ -1,11 +1,10 @@
 """Dimension members of the warehouse, taken from the valid feed lines.
 
-All five dimensions come from one scan and one shuffle: every valid line is
+All five dimensions come from one scan: every valid line is
 expanded into its five members (branch, payment, product line, customer type,
-gender) and one first-row-per-key step keeps, per member, the attributes of
-its first line in source order.  The partial group limit before the shuffle
-collapses the members on the map side, so the shuffle carries only distinct
-members per task.  Members are
+gender).  A hash aggregate keeps, per member and source file, the first line,
+so that the expanded lines are never sorted.  One first-row-per-key step then
+keeps, per member, the attributes of its first line in source order.  Members are
 compared exactly: case and blank variants are separate members.
 """
 
@@ -19,6 +18,8 @@ from tillroll.functions.labels import payment_type, price_category, segment_labe
 from tillroll.operators.dedupe import first_per_key
 from tillroll.operators.keys import assign_surrogate_keys
 
+_NO_LINE = -(1 << 63)  # Stands for a missing line number, which comes first.
+
 # Dimensions built from the feed: name, member column, and whether the first
 # line's city (branches) or unit price (product lines) is kept.
 DIMENSIONS = (
@@ -46,7 +47,11 @@ def dimension_members(valid: DataFrame) -> DataFrame:
         ]
     )
     exploded = valid.select(F.inline(entries), "source_file", "line_no").where(F.col("member").isNotNull())
-    first = first_per_key(exploded, ["dimension", "member"], ["source_file", "line_no"])
+    in_file = exploded.withColumn("line_no", F.coalesce("line_no", F.lit(_NO_LINE))) \
+        .groupBy("dimension", "member", "city", "source_file") \
+        .agg(F.min_by("unit_price", "line_no").alias("unit_price"), F.min("line_no").alias("line_no")) \
+        .withColumn("line_no", F.nullif("line_no", F.lit(_NO_LINE)))
+    first = first_per_key(in_file, ["dimension", "member"], ["source_file", "line_no"])
     return first.select(
         "dimension", "member", "city", "unit_price",
         F.col("source_file").alias("first_file"), F.col("line_no").alias("first_line"),

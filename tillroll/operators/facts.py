@@ -1,7 +1,7 @@
 """Invoice facts: the normalised fact, the star fact and the flat detail mart.
 
 The loaded invoices are the first valid line per invoice id in source order;
-this is the one shuffle of the fact data.  Their five member texts are then
+only lines whose id may repeat are shuffled for it.  Their five member texts are then
 looked up in the dimensions (broadcast when small), which gives the ids of
 the normalised fact and, in the same pass, the branch city of the mart.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import date_key
-from tillroll.operators.dedupe import first_per_key
+from tillroll.operators.dedupe import first_where_repeated
 from tillroll.sources.feed import SOURCE_ORDER
 
 NDS_FACT_COLUMNS = (
@@ -30,9 +30,12 @@ MART_COLUMNS = (
 MEMBER_IDS = ("branch_id", "customer_type_id", "gender_id", "payment_id", "product_line_id")
 
 
-def loaded_invoices(valid: DataFrame) -> DataFrame:
-    """Per invoice id, its first valid line in source order (``source_file``, ``line_no``)."""
-    return first_per_key(valid, ["invoice_id"], SOURCE_ORDER)
+def loaded_invoices(valid: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Per invoice id, its first valid line in source order (``source_file``, ``line_no``).
+
+    ``ids`` are the ids of all lines, if they can be read without parsing the lines.
+    """
+    return first_where_repeated(valid, "invoice_id", SOURCE_ORDER, ids)
 
 
 def resolve_members(loaded: DataFrame, branch: DataFrame, payment: DataFrame, product: DataFrame,

@@ -127,7 +127,7 @@ class Warehouse:
     @cached_property
     def loaded(self) -> DataFrame:
         # received_at is not carried by any fact; dropping it narrows the shuffle.
-        return facts.loaded_invoices(self.valid.drop("received_at"))
+        return facts.loaded_invoices(self.valid.drop("received_at"), self.feed.select("invoice_id"))
 
     @cached_property
     def resolved(self) -> DataFrame:
