@@ -4,8 +4,10 @@ The source is a folder that receives drop files (Parquet files of feed
 lines).  Every micro-batch keeps, per invoice id, its first valid line in
 stream order (``received_at``, ``source_file``, ``line_no``) and appends it
 only if the id is not in the invoice table yet; of the table, only the id
-column is read.  Progress lives in the checkpoint folder; because a replayed batch is again checked against the
-table, a stop and restart neither loses nor repeats an invoice.
+column is read.  Only lines whose id may have come before, in the batch or in
+the table, are shuffled.  Progress lives in the checkpoint folder; because a
+replayed batch is again checked against the table, a stop and restart neither
+loses nor repeats an invoice.
 
 A second stream keeps daily revenue per branch current from the invoice
 table: a stateful aggregation whose state is checkpointed.  No watermark is
@@ -19,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import _parse_datatype_string
 
-from tillroll.operators.dedupe import first_per_key
-from tillroll.operators.lookup import sized_broadcast
+from tillroll.operators.dedupe import first_per_key, repeated_keys, split_by_repeats
 from tillroll.sources.feed import FEED_COLUMNS, conform_feed, valid_lines
 from tillroll.sources.storage import path_exists
 
@@ -64,20 +65,21 @@ def append_batch(table_path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = first_lines(batch)
-        if not path_exists(spark, table_path):
-            new.write.mode("append").parquet(table_path)
-            return
-        # The schema is given, because a first batch that died may have left no file.
-        # Only ids travel to find the invoices that are stored already.  These are
-        # few, so the batch's whole rows stay where they are when they are dropped.
-        new = new.persist()
-        found = ids_in_both(spark.read.schema(new.schema).parquet(table_path), new).persist()
+        ids, stored = batch.select("invoice_id"), None
+        if path_exists(spark, table_path):
+            # The schema is given, because a first batch that died may have left no file.
+            stored = spark.read.schema("invoice_id string").parquet(table_path)
+            ids = ids.unionByName(stored)
+        repeated = repeated_keys(ids).persist()
         try:
-            new.join(sized_broadcast(found), "invoice_id", "left_anti").write.mode("append").parquet(table_path)
+            once, again = split_by_repeats(batch, "invoice_id", repeated)
+            again = first_lines(again)
+            if stored is not None:
+                again = again.join(split_by_repeats(stored, "invoice_id", repeated)[1], "invoice_id", "left_anti")
+            new = valid_lines(once).select(*INVOICE_COLUMNS).unionByName(again)
+            new.write.mode("append").parquet(table_path)
         finally:
-            found.unpersist()
-            new.unpersist()
+            repeated.unpersist()
 
     return write
 
